@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions.binning import equal_width_histogram
+from reelrank.functions.time import utc_year
 from reelrank.operators import sketches
 from reelrank.plans.project import project_for
 
@@ -274,3 +275,20 @@ def approx_top_movies(spark: SparkSession, folder: str) -> DataFrame:
     return sketches.heavy_hitters(events, "movie_id", TOP_K).select(
         F.col("position").cast("int").alias("position"), "movie_id", "count_estimate"
     )
+
+
+def half_star_share_per_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Per UTC year of current ratings: count, half-star count and their share.
+
+    Whole stars were the only choice before half stars were introduced; the
+    share shows when that happened and flags half stars in years before it.
+    """
+    current = project_for(spark, folder).current()
+    return (
+        current.groupBy(utc_year(F.col("epoch_seconds")).cast("int").alias("year"))
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.count_if(F.col("rating") != F.floor("rating")).alias("n_half_stars"),
+        )
+        .select("year", "n", "n_half_stars", (F.col("n_half_stars") / F.col("n")).alias("half_star_share"))
+    )

@@ -271,6 +271,12 @@ SELECT user_id, COUNT(*) AS n, AVG(rating) AS mean_rating, MIN(epoch_seconds) AS
        MAX(epoch_seconds) AS last_epoch, COUNT(*) FILTER (WHERE rating <> floor(rating)) AS n_half_stars
 FROM current_ratings GROUP BY user_id"""
 
+HALF_STAR_SHARE_PER_YEAR_SQL = _with(CURRENT_CTE) + r"""
+SELECT CAST(year(make_timestamp(epoch_seconds * 1000000)) AS INT) AS year, COUNT(*) AS n,
+       COUNT(*) FILTER (WHERE rating <> floor(rating)) AS n_half_stars,
+       COUNT(*) FILTER (WHERE rating <> floor(rating)) / COUNT(*) AS half_star_share
+FROM current_ratings GROUP BY 1"""
+
 # -- bias models -----------------------------------------------------------------------
 
 GLOBAL_MEAN_SQL = _MODEL + " SELECT mu, n FROM mu"
@@ -338,6 +344,7 @@ ORACLE_SQL: dict[str, str] = {
     "most_rated_movies": MOST_RATED_MOVIES_SQL,
     "genre_rating_stats": GENRE_RATING_STATS_SQL,
     "user_rating_stats": USER_RATING_STATS_SQL,
+    "half_star_share_per_year": HALF_STAR_SHARE_PER_YEAR_SQL,
     "global_mean": GLOBAL_MEAN_SQL,
     "item_effects": ITEM_EFFECTS_SQL,
     "user_effects": USER_EFFECTS_SQL,
