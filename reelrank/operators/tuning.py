@@ -235,6 +235,36 @@ def flag_best(curve: DataFrame) -> DataFrame:
     ).select(*curve.columns, F.col("_best_lambda").isNotNull().alias("is_best"))
 
 
+def refine_upward(
+    first: DataFrame,
+    build: Callable[[int, list[float]], DataFrame],
+    max_rounds: int,
+    steps: int,
+    first_grid: list[float] = QUARTER_GRID,
+) -> DataFrame:
+    """Extend a curve upward while its best point sits on the grid's upper edge.
+
+    ``first`` is round 1, evaluated on ``first_grid``.  While a round's best
+    lambda equals that round's largest lambda, ``build(round, grid)`` evaluates
+    the next ``steps`` quarters above it, up to ``max_rounds`` rounds; a best at
+    0 ends the search.  Each round costs one small job to find its best point,
+    so ``build`` should write its curve.  Returns ``lambda, rmse, round,
+    is_best``, where ``is_best`` marks the overall best (smallest lambda on ties).
+    """
+    rounds = [first.withColumn("round", F.lit(1))]
+    grid = list(first_grid)
+    for number in range(2, max_rounds + 1):
+        best, _ = pick_lambda(rounds[-1].drop("round"))
+        if best is None or best == 0 or best != grid[-1]:
+            break
+        grid = quarter_grid(grid[-1] + 0.25, steps)
+        rounds.append(build(number, grid).withColumn("round", F.lit(number)))
+    out = rounds[0]
+    for r in rounds[1:]:
+        out = out.unionByName(r)
+    return flag_best(out).select("lambda", "rmse", F.col("round").cast("int"), "is_best")
+
+
 def pick_lambda(curve: DataFrame) -> tuple[float | None, float | None]:
     """``(lambda, rmse)`` of the best point, fetched to the driver."""
     row = best_point(curve).first()

@@ -89,6 +89,16 @@ def item_effect_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return equal_width_histogram(model.effects["movie"], "effect", EFFECT_BINS)
 
 
+def user_effect_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Histogram of the unregularized user effects fitted on train, in 30 bins.
+
+    The effects are each user's mean residual after the mean and movie effect,
+    the quantity the user-bias chart is meant to show.
+    """
+    model = project_for(spark, folder).model("train", "plain")
+    return equal_width_histogram(model.effects["user"], "effect", COUNT_BINS)
+
+
 def genre_effect_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Histogram of the unregularized genre-combination effects in ten bins."""
     model = project_for(spark, folder).model("train", "plain_genre")

@@ -149,15 +149,25 @@ def unreadable_archives(p: Project) -> DataFrame:
     )
 
 
+def archive_quarantine(p: Project) -> DataFrame:
+    """Invalid ``ratings.dat`` lines of readable archives, written as their quarantine table."""
+    return p.stored("archives/quarantine", lambda: archive_src.archive_rejects(unpacked_archives(p)))
+
+
 def load_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Typed rating rows from every readable archive's ``ratings.dat``."""
     p = project_for(spark, folder)
     unpacked = unpacked_archives(p)
     unreadable_archives(p)
-    p.stored("archives/quarantine", lambda: archive_src.archive_rejects(unpacked))
+    archive_quarantine(p)
     return p.stored("archives/ratings", lambda: archive_src.load_archives(unpacked))
 
 
+def archive_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive rating lines that fail validation: archive, line number, raw line, first rule broken."""
+    return archive_quarantine(project_for(spark, folder))
+
+
 def load_archive_movies(spark: SparkSession, folder: str) -> DataFrame:
     """Catalog rows from every readable archive's ``movies.dat``."""
     p = project_for(spark, folder)

@@ -202,22 +202,33 @@ def refine_lambda_search(spark: SparkSession, folder: str) -> DataFrame:
     """Extend the lambda3 grid upward while the best point sits on its upper edge."""
     p = project_for(spark, folder)
     mu, _ = p.mean_of("train")
-    rounds = [p.curve_item_user().withColumn("round", F.lit(1))]
-    grid = list(tuning_ops.QUARTER_GRID)
-    for number in range(2, MAX_REFINE_ROUNDS + 1):
-        best, _ = tuning_ops.pick_lambda(rounds[-1].drop("round"))
-        if best is None or best == 0 or best != grid[-1]:
-            break
-        grid = tuning_ops.quarter_grid(grid[-1] + 0.25, REFINE_STEPS)
-        curve = p.stored(
+
+    def build(number: int, grid: list[float]) -> DataFrame:
+        return p.stored(
             f"curves/item_user_round_{number}",
-            lambda g=grid: tuning_ops.curve_item_user(p.train(), p.test(), mu, g),
+            lambda: tuning_ops.curve_item_user(p.train(), p.test(), mu, grid),
         )
-        rounds.append(curve.withColumn("round", F.lit(number)))
-    out = rounds[0]
-    for r in rounds[1:]:
-        out = out.unionByName(r)
-    return tuning_ops.flag_best(out).select("lambda", "rmse", F.col("round").cast("int"), "is_best")
+
+    return tuning_ops.refine_upward(p.curve_item_user(), build, MAX_REFINE_ROUNDS, REFINE_STEPS)
+
+
+def lambda_curve_genre_refined(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the lambda4 grid of model 4 upward while its best point sits on the upper edge.
+
+    Round 1 is the curve of ``lambda_curve_genre``; lambda3 stays at the value
+    chosen on the first lambda3 grid, as in the fitted fourth model.
+    """
+    p = project_for(spark, folder)
+    mu, _ = p.mean_of("train")
+    lam3 = p.lambda3()
+
+    def build(number: int, grid: list[float]) -> DataFrame:
+        return p.stored(
+            f"curves/genre_mixed_round_{number}",
+            lambda: tuning_ops.curve_genre_mixed(p.train(), p.test(), mu, lam3, grid),
+        )
+
+    return tuning_ops.refine_upward(p.curve_genre(), build, MAX_REFINE_ROUNDS, REFINE_STEPS)
 
 
 # -- leaderboards --------------------------------------------------------------------------

@@ -287,6 +287,23 @@ USER_EFFECTS_SQL = _MODEL + " SELECT user_id, n, b_u FROM user_fx"
 
 GENRE_EFFECTS_SQL = _MODEL + " SELECT genres, n, b_g FROM genre_fx"
 
+# Equal-width bins of the user effects: width (max - min) / 29, bin k centred on k * width
+# and closed on the right; every bin from the lowest to the highest occupied one.
+USER_EFFECT_HISTOGRAM_SQL = _MODEL + r"""
+, v AS (SELECT CAST(b_u AS DOUBLE) AS x FROM user_fx WHERE b_u IS NOT NULL),
+st AS (SELECT min(x) AS lo, max(x) AS hi, COUNT(*) AS cnt, (max(x) - min(x)) / 29 AS width
+       FROM v HAVING COUNT(*) > 0),
+b AS (SELECT CAST(ceil(x / width - 0.5 - 1e-8) AS BIGINT) AS bin FROM v, st WHERE width > 0),
+frame AS (
+  SELECT unnest(range(CAST(ceil(lo / width - 0.5 - 1e-8) AS BIGINT),
+                      CAST(ceil(hi / width - 0.5 - 1e-8) AS BIGINT) + 1)) AS bin, width
+  FROM st WHERE width > 0)
+SELECT f.bin, (f.bin - 0.5) * f.width AS lower, (f.bin + 0.5) * f.width AS upper,
+       COUNT(b.bin) AS n
+FROM frame f LEFT JOIN b USING (bin) GROUP BY f.bin, f.width
+UNION ALL
+SELECT 0, lo, lo, cnt FROM st WHERE width = 0"""
+
 PREDICT_MEAN_SQL = _MODEL + r"""
 SELECT user_id, movie_id, rating, mu AS prediction FROM test, mu"""
 
@@ -349,6 +366,7 @@ ORACLE_SQL: dict[str, str] = {
     "item_effects": ITEM_EFFECTS_SQL,
     "user_effects": USER_EFFECTS_SQL,
     "genre_effects": GENRE_EFFECTS_SQL,
+    "user_effect_histogram": USER_EFFECT_HISTOGRAM_SQL,
     "predict_mean": PREDICT_MEAN_SQL,
     "predict_item_user": PREDICT_ITEM_USER_SQL,
     "predict_item_user_genre": PREDICT_ITEM_USER_GENRE_SQL,
