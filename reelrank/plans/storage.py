@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 MARKER = "_COMMITTED"
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """``(Path, FileSystem)`` of ``path`` through the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -28,7 +29,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        p, fs = _fs(self.spark, self.path)
+        p, fs = hadoop_path(self.spark, self.path)
         if not fs.exists(p):
             return []
         found = []
@@ -39,7 +40,7 @@ class VersionedTable:
         return sorted(found)
 
     def _committed(self, version: int) -> bool:
-        marker, fs = _fs(self.spark, f"{self.path}/v={version:06d}/{MARKER}")
+        marker, fs = hadoop_path(self.spark, f"{self.path}/v={version:06d}/{MARKER}")
         return bool(fs.exists(marker))
 
     def current(self) -> int | None:
@@ -66,6 +67,6 @@ class VersionedTable:
         folder = f"{self.path}/v={version:06d}"
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
-        marker, fs = _fs(self.spark, f"{folder}/{MARKER}")
+        marker, fs = hadoop_path(self.spark, f"{folder}/{MARKER}")
         fs.create(marker, True).close()
         return version

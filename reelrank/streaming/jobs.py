@@ -8,8 +8,10 @@ same output instead of adding it twice:
 
 - append-style outputs write each batch to its own ``batch_id=<n>`` folder
   (overwritten on replay);
-- maintained tables (current ratings) publish version ``n + 1`` built from
-  version ``n`` and batch ``n``, and a replay finds that version committed.
+- maintained tables (current ratings) write batch ``n``'s rows, reduced to one
+  per pair, as that batch's delta and compact them into a new base every few
+  batches (:class:`~reelrank.streaming.upsert.CompactedUpsert`), so a batch
+  costs its own size rather than the table's.
 """
 
 from __future__ import annotations
@@ -22,9 +24,9 @@ from pyspark.sql import functions as F
 from reelrank.functions.time import utc_year
 from reelrank.operators import current as current_ops
 from reelrank.plans.project import Project, path_exists, project_for
-from reelrank.plans.storage import VersionedTable
 from reelrank.sources import archives as archive_src
 from reelrank.sources import rating_lines as lines_src
+from reelrank.streaming.upsert import CompactedUpsert
 
 RATINGS_SCHEMA = "user_id bigint, movie_id bigint, rating double, epoch_seconds bigint"
 LINES_SCHEMA = "line_no bigint, line string"
@@ -99,24 +101,6 @@ def latest_complete(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.parquet(f"{path}/batch_id={max(ids)}")
 
 
-def versioned_upsert_sink(
-    table: VersionedTable,
-    merge: Callable[[DataFrame, DataFrame, int], DataFrame],
-    empty: Callable[[], DataFrame],
-) -> Callable[[DataFrame, int], None]:
-    """Publish version ``n + 1 = merge(version <= n, batch n, n)`` unless already committed."""
-
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        target = batch_id + 1
-        current = table.current()
-        if current is not None and current >= target:
-            return  # replay of a batch whose result is already committed
-        previous = table.read("ratings", current) if current is not None else empty()
-        table.publish_as(target, {"ratings": merge(previous, batch, batch_id)})
-
-    return sink
-
-
 # -- current ratings -----------------------------------------------------------------------
 
 
@@ -127,31 +111,27 @@ def _stream_dir(p: Project, name: str) -> str:
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:
     """Maintain the current-ratings table as rating events arrive.
 
-    Each batch drops events with a null rating or time, keeps the latest event
-    per pair and merges it into the last committed table.  The merge is the
-    same max-by-(time, rating) as the batch job, so the table equals the batch
-    result whatever the arrival order, and a restart resumes without loss or
+    Each batch drops events with a null rating or time and keeps the latest
+    event per pair; the table is the latest per pair over all batches, the
+    same max-by-(time, rating) as the batch job, so it equals the batch result
+    whatever the arrival order, and a restart resumes without loss or
     duplicates.
     """
     p = project_for(spark, folder)
     base = _stream_dir(p, "ingest_ratings")
-    table = VersionedTable(spark, f"{base}/table")
+    table = CompactedUpsert(
+        spark,
+        f"{base}/table",
+        lambda rows: current_ops.latest_per_pair(rows).select(*current_ops.RATING_COLUMNS),
+        lambda: spark.createDataFrame([], RATINGS_SCHEMA),
+    )
 
-    def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        fresh = current_ops.clean_ratings(batch)
-        return current_ops.latest_per_pair(previous.unionByName(fresh)).select(
-            *current_ops.RATING_COLUMNS
-        )
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        table.write_batch(current_ops.clean_ratings(batch), batch_id)
 
     stream = read_stream(spark, f"{p.source}/ratings.parquet", RATINGS_SCHEMA)
-    run_to_end(
-        stream,
-        f"{base}/checkpoint",
-        versioned_upsert_sink(table, merge, lambda: spark.createDataFrame([], RATINGS_SCHEMA)),
-    )
-    if table.current() is None:
-        return spark.createDataFrame([], RATINGS_SCHEMA)
-    return table.read("ratings")
+    run_to_end(stream, f"{base}/checkpoint", sink)
+    return table.read()
 
 
 def stream_rating_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -159,37 +139,38 @@ def stream_rating_lines_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     Invalid lines go to a quarantine table (one folder per batch); valid rows
     are merged into the current ratings, which start from the cleaned ratings
-    table with ``source = 'stored'``.
+    table with ``source = 'stored'``.  On an exact tie of time and rating the
+    stored row is kept.
     """
     p = project_for(spark, folder)
     base = _stream_dir(p, "rating_lines_upsert")
-    table = VersionedTable(spark, f"{base}/table")
     quarantine = f"{base}/quarantine"
+    table = CompactedUpsert(
+        spark,
+        f"{base}/table",
+        lambda rows: current_ops.latest_per_pair(rows, ["stored"]).select(
+            *current_ops.RATING_COLUMNS, "stored"
+        ),
+        lambda: p.current().select(*current_ops.RATING_COLUMNS, F.lit(1).alias("stored")),
+    )
 
-    def seed() -> DataFrame:
-        return p.current().select(*current_ops.RATING_COLUMNS, F.lit("stored").alias("source"))
-
-    def merge(previous: DataFrame, batch: DataFrame, batch_id: int) -> DataFrame:
-        parsed = lines_src.parse_rating_lines(batch)
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        parsed = lines_src.parse_rating_lines(batch).cache()
         parsed.where(F.col("reason").isNotNull()).select("line_no", "line", "reason").write.mode(
             "overwrite"
         ).parquet(f"{quarantine}/batch_id={batch_id}")
-        valid = parsed.where(F.col("reason").isNull()).select(*current_ops.RATING_COLUMNS)
-        pool = previous.select(
-            *current_ops.RATING_COLUMNS,
-            (F.col("source") == "stored").cast("int").alias("stored"),
-        ).unionByName(valid.select(*current_ops.RATING_COLUMNS, F.lit(0).alias("stored")))
-        merged = current_ops.latest_per_pair(pool, ["stored"]).select(
-            *current_ops.RATING_COLUMNS,
-            F.when(F.col("stored") == 1, F.lit("stored")).otherwise(F.lit("delivery")).alias("source"),
+        valid = parsed.where(F.col("reason").isNull()).select(
+            *current_ops.RATING_COLUMNS, F.lit(0).alias("stored")
         )
-        return merged
+        table.write_batch(valid, batch_id)
+        parsed.unpersist()
 
     stream = read_stream(spark, f"{p.source}/rating_lines.parquet", LINES_SCHEMA)
-    run_to_end(stream, f"{base}/checkpoint", versioned_upsert_sink(table, merge, seed))
-    if table.current() is None:
-        return seed()
-    return table.read("ratings")
+    run_to_end(stream, f"{base}/checkpoint", sink)
+    return table.read().select(
+        *current_ops.RATING_COLUMNS,
+        F.when(F.col("stored") == 1, F.lit("stored")).otherwise(F.lit("delivery")).alias("source"),
+    )
 
 
 def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:

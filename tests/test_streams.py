@@ -65,3 +65,44 @@ def test_daily_counts_close_days_and_drop_late_rows(spark):
     # judged against the previous batch's watermark: the third batch drops the
     # row for day 0 (older than day 7) but keeps day 8; day 20 is still open.
     assert days == {"1970-01-01": 1, "1970-01-09": 1, "1970-01-10": 1, "1970-01-11": 1}
+
+
+def test_compacted_upsert_equals_latest_over_all_batches(spark):
+    from reelrank.streaming.upsert import CompactedUpsert
+
+    folder = tempfile.mkdtemp(prefix="stream-upsert-")
+    seed_rows = [(1, 10, 3.0, 50), (2, 20, 4.0, 60)]
+    batches = [
+        [(1, 10, 4.0, 100), (1, 10, 2.0, 90), (3, 30, 1.0, 10)],
+        [(1, 10, 5.0, 80), (2, 20, 4.5, 60), (3, 30, 1.5, 10)],
+        [],
+        [(2, 20, 1.0, 200), (4, 40, 3.0, 5), (4, 40, 3.0, 5)],
+        [(3, 30, 0.5, 11)],
+    ]
+
+    def combine(rows):
+        return current.latest_per_pair(rows).select(*current.RATING_COLUMNS)
+
+    table = CompactedUpsert(
+        spark, os.path.join(folder, "t"), combine,
+        lambda: spark.createDataFrame(seed_rows, SCHEMA), compact_every=2,
+    )
+    for batch_id, rows in enumerate(batches):
+        table.write_batch(spark.createDataFrame(rows, SCHEMA), batch_id)
+        everything = seed_rows + [r for b in batches[: batch_id + 1] for r in b]
+        assert rows_of(table.read()) == rows_of(combine(spark.createDataFrame(everything, SCHEMA)))
+    assert table.base.current() == 4
+    # A replayed batch rewrites its own delta and finds its compaction committed.
+    table.write_batch(spark.createDataFrame(batches[3], SCHEMA), 3)
+    everything = seed_rows + [r for b in batches for r in b]
+    assert rows_of(table.read()) == rows_of(combine(spark.createDataFrame(everything, SCHEMA)))
+    assert rows_of(table.read()) == [(1, 10, 4.0, 100), (2, 20, 1.0, 200), (3, 30, 0.5, 11), (4, 40, 3.0, 5)]
+
+
+def test_streamed_tables_equal_batch_jobs_on_odd_rows(spark, odd):
+    from reelrank.plans import ingest
+
+    assert rows_of(jobs.stream_ingest_ratings(spark, odd)) == rows_of(ingest.clean_ratings(spark, odd))
+    assert rows_of(jobs.stream_rating_lines_upsert(spark, odd)) == rows_of(
+        ingest.upsert_rating_drop(spark, odd)
+    )
