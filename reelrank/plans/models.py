@@ -309,34 +309,26 @@ def validation_bias_scores(p: Project) -> list[tuple[str, DataFrame]]:
     )
 
 
-def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """Validation RMSE of each refitted bias model per band of user activity.
-
-    A user's band is the power of ten of their rating count in the development
-    set (band 0: 1-9 ratings, band 1: 10-99, ...), the set the models were
-    refitted on, so the table shows how much worse each model does for users
-    with few ratings.  Columns: ``position, method, band, min_ratings,
-    max_ratings, n_users, n, n_scored, rmse``; rmse is null for a band with an
-    unscored row.
-    """
+def _rmse_by_activity(spark: SparkSession, folder: str, key: str, count_name: str) -> DataFrame:
+    """Validation RMSE of each refitted bias model per power-of-ten band of ``key``'s dev ratings."""
     p = project_for(spark, folder)
-    activity = p.dev().groupBy("user_id").agg(F.count(F.lit(1)).alias("_activity"))
+    activity = p.dev().groupBy(key).agg(F.count(F.lit(1)).alias("_activity"))
     parts = []
     for i, (label, scored) in enumerate(validation_bias_scores(p)):
-        banded = scored.join(activity, "user_id", "left").withColumn(
+        banded = scored.join(activity, key, "left").withColumn(
             "band", F.floor(F.log10("_activity")).cast("int")
         )
-        users = banded.groupBy("band").agg(F.count_distinct("user_id").alias("n_users"))
+        members = banded.groupBy("band").agg(F.count_distinct(key).alias(count_name))
         parts.append(
             metrics.rmse_by(banded, "band")
-            .join(users, "band", "left")
+            .join(members, "band", "left")
             .select(
                 F.lit(i + 1).alias("position"),
                 F.lit(label).alias("method"),
                 "band",
                 F.pow(F.lit(10), F.col("band")).cast("bigint").alias("min_ratings"),
                 (F.pow(F.lit(10), F.col("band") + 1) - 1).cast("bigint").alias("max_ratings"),
-                F.col("n_users").cast("bigint").alias("n_users"),
+                F.col(count_name).cast("bigint").alias(count_name),
                 "n",
                 "n_scored",
                 "rmse",
@@ -348,6 +340,30 @@ def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of each refitted bias model per band of user activity.
+
+    A user's band is the power of ten of their rating count in the development
+    set (band 0: 1-9 ratings, band 1: 10-99, ...), the set the models were
+    refitted on, so the table shows how much worse each model does for users
+    with few ratings.  Columns: ``position, method, band, min_ratings,
+    max_ratings, n_users, n, n_scored, rmse``; rmse is null for a band with an
+    unscored row.
+    """
+    return _rmse_by_activity(spark, folder, "user_id", "n_users")
+
+
+def rmse_by_movie_popularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Validation RMSE of each refitted bias model per band of movie popularity.
+
+    As :func:`rmse_by_user_activity`, with bands of each movie's rating count in
+    the development set: the rarely rated movies that regularization shrinks.
+    Columns: ``position, method, band, min_ratings, max_ratings, n_movies, n,
+    n_scored, rmse``.
+    """
+    return _rmse_by_activity(spark, folder, "movie_id", "n_movies")
+
+
 def leaderboard_validation_bias(spark: SparkSession, folder: str) -> DataFrame:
     """The four bias models refitted on dev and ranked by validation RMSE."""
     return _board(validation_bias_scores(project_for(spark, folder)))

@@ -185,31 +185,35 @@ def test_null_genre_is_its_own_group(spark, data):
     assert scored["prediction"] is not None and not math.isnan(scored["prediction"])
 
 
-def test_rmse_by_user_activity_matches_per_band_brute_force(spark, odd):
+@pytest.mark.parametrize(
+    "job, key, members",
+    [("rmse_by_user_activity", "user_id", "n_users"), ("rmse_by_movie_popularity", "movie_id", "n_movies")],
+)
+def test_rmse_by_activity_matches_per_band_brute_force(spark, odd, job, key, members):
     from pyspark.sql import functions as F
 
     from reelrank.plans import models
     from reelrank.plans.project import project_for
 
-    out = {(r["method"], r["band"]): r for r in models.rmse_by_user_activity(spark, odd).collect()}
+    out = {(r["method"], r["band"]): r for r in getattr(models, job)(spark, odd).collect()}
     p = project_for(spark, odd)
-    counts = {r["user_id"]: r["c"] for r in p.dev().groupBy("user_id").agg(F.count("*").alias("c")).collect()}
+    counts = {r[key]: r["c"] for r in p.dev().groupBy(key).agg(F.count("*").alias("c")).collect()}
     bands = {}
-    for user, c in counts.items():
+    for member, c in counts.items():
         band = len(str(c)) - 1
-        bands.setdefault(band, []).append(user)
+        bands.setdefault(band, []).append(member)
     for label, scored in models.validation_bias_scores(p):
         total = sum(out[(label, b)]["n"] for b in bands if (label, b) in out)
         assert total == metrics.rmse(scored).first()["n"]
-        for band, users in bands.items():
-            rows = scored.where(F.col("user_id").isin(users))
+        for band, ids in bands.items():
+            rows = scored.where(F.col(key).isin(ids))
             want = metrics.rmse(rows).first()
             if want["n"] == 0:
                 assert (label, band) not in out
                 continue
             got = out[(label, band)]
             assert (got["n"], got["n_scored"]) == (want["n"], want["n_scored"])
-            assert got["n_users"] == rows.select("user_id").distinct().count()
+            assert got[members] == rows.select(key).distinct().count()
             assert got["min_ratings"] == 10**band and got["max_ratings"] == 10 ** (band + 1) - 1
             if want["rmse"] is None:
                 assert got["rmse"] is None
