@@ -95,18 +95,22 @@ def full_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
         ("rating_distribution", explore.rating_distribution),
         ("item_popularity_histogram", explore.item_popularity_histogram),
         ("user_activity_histogram", explore.user_activity_histogram),
+        ("user_effect_histogram", explore.user_effect_histogram),
         ("lambda_curve_item_user", models.lambda_curve_item_user),
         ("lambda_curve_genre", models.lambda_curve_genre),
         ("best_lambda", models.best_lambda),
         ("leaderboard_test_bias", models.leaderboard_test_bias),
         ("refit_dev", models.refit_dev),
         ("leaderboard_validation", mf.leaderboard_validation),
+        ("rmse_by_user_activity", models.rmse_by_user_activity),
+        ("rmse_by_movie_popularity", models.rmse_by_movie_popularity),
         ("best_by_bias", models.best_by_bias),
         ("worst_by_bias", models.worst_by_bias),
         ("best_by_factorization", mf.best_by_factorization),
         ("worst_by_factorization", mf.worst_by_factorization),
         ("upsert_rating_drop", ingest.upsert_rating_drop),
         ("merge_archive_drops", ingest.merge_archive_drops),
+        ("archive_rejects", ingest.archive_rejects),
     ]
     rows = []
     for name, job in steps:
