@@ -15,12 +15,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.storage import written
+from reelrank.llm.storage import HashFilter, written
 from reelrank.llm.text import blocks, windows, word_hashes, word_spans
 
 WINDOW = 8
 COVERED = 0.5
-FILTER_BITS = 24
 #: Common units of measure and currency.
 UNITS = (
     "mm cm m km in inch inches ft foot feet yard yards mile miles mg g kg gram grams kilogram kilograms oz ounce "
@@ -73,7 +72,7 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes(UNITS)
 
 
-def _windowed(column: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.ndarray, ...]]:
+def _windowed(column: pa.Array, known: HashFilter | None) -> Iterator[tuple[np.ndarray, ...]]:
     """Text, place, hash and replaced values of each window; with ``known``, of those that it may hold."""
     for row, data, offsets in blocks(column):
         template, words, first = templates(data, offsets)
@@ -81,14 +80,13 @@ def _windowed(column: pa.Array, known: np.ndarray | None) -> Iterator[tuple[np.n
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
         whole = np.flatnonzero(text[: len(runs)] == text[WINDOW - 1 :]) if len(runs) else np.zeros(0, np.int64)
         if known is not None and len(whole):
-            bit = runs[whole] >> np.uint64(64 - FILTER_BITS)
-            whole = whole[(known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1]
+            whole = whole[known.may_hold(runs[whole])]
         held = template != words
         values = [words[a : a + WINDOW][held[a : a + WINDOW]].view(np.int64) for a in whole]
         yield row + text[whole], whole - first[text[whole]], runs[whole].view(np.int64), values
 
 
-def _rows(batches: Iterator[pa.RecordBatch], known: np.ndarray | None = None) -> Iterator[pa.RecordBatch]:
+def _rows(batches: Iterator[pa.RecordBatch], known: HashFilter | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for text, place, code, values in _windowed(batch["text"], known):
             yield pa.RecordBatch.from_arrays(
@@ -115,10 +113,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     spark = docs.sparkSession
     item_rows = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null").distinct()
     items = written(item_rows.mapInArrow(_rows, "id long, place long, code long, vals array<long>"))
-    places = items.select(F.shiftrightunsigned("code", 64 - FILTER_BITS).alias("bit")).distinct().toArrow()["bit"].to_numpy()
-    bits = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
-    np.bitwise_or.at(bits, places >> 3, (1 << (places & 7)).astype(np.uint8))
-    known = spark.sparkContext.broadcast(bits)
+    known = spark.sparkContext.broadcast(HashFilter(items, "code"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
     found = written(texts.mapInArrow(lambda b: _rows(b, known.value), "id long, place long, code long, vals array<long>"))
     item = items.select(

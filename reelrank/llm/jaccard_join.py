@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.graph import components
-from reelrank.llm.storage import written
+from reelrank.llm.storage import HashFilter, written
 from reelrank.llm.text import mix, shingle_sets
 
 BLOCK_SETS = 1024
@@ -36,23 +36,42 @@ def _margin(n):
     return np.minimum(n - n // 4, MARGIN + n // 32)
 
 
+def _set_key(shingles: np.ndarray) -> int:
+    return int(np.add.reduce(mix(shingles), dtype=np.uint64).astype(np.int64))
+
+
 def _anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Size and key of each set, and its first pivots where the task meets the set for the first time."""
+    met = set()
     for batch in batches:
         n, keys, anchors = [], [], []
         for s in shingle_sets(batch["text"]):
+            key = _set_key(s)
             n.append(len(s))
-            keys.append(int(np.add.reduce(mix(s), dtype=np.uint64).astype(np.int64)) if len(s) else 0)
-            anchors.append(s[: len(s) // 4 + int(_margin(len(s)))].view(np.int64))
+            keys.append(key)
+            anchors.append(None if key in met else s[: len(s) // 4 + int(_margin(len(s)))].view(np.int64))
+            met.add(key)
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(n, pa.int64()), pa.array(keys, pa.int64()), pa.array(anchors, pa.list_(pa.int64()))],
             ["doc_id", "n_shingles", "set_key", "anchors"],
         )
 
 
-def _whole_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _whole_sets(batches: Iterator[pa.RecordBatch], wanted: HashFilter) -> Iterator[pa.RecordBatch]:
+    """Whole sets of the documents whose set may be wanted."""
+    met = set()
     for batch in batches:
-        sets = pa.array([s.view(np.int64) for s in shingle_sets(batch["text"])], pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([batch["doc_id"], sets], ["doc_id", "shingles"])
+        keys, sets = [], []
+        for s in shingle_sets(batch["text"]):
+            key = _set_key(s)
+            if key not in met and wanted.may_hold(np.array([key]))[0]:
+                keys.append(key)
+                sets.append(s.view(np.int64))
+                met.add(key)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(sets, pa.list_(pa.int64()))],
+            ["set_key", "n_shingles", "shingles"],
+        )
 
 
 def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
@@ -91,9 +110,9 @@ def region_links(sets: list[np.ndarray]) -> list[tuple[int, int]]:
 
 
 def _joined(key: tuple, table: pa.Table) -> pa.Table:
-    table = table.sort_by([("central", "descending"), ("doc_id", "ascending")])
+    table = table.sort_by([("central", "descending"), ("first_id", "ascending")])
     shingles = table["shingles"].combine_chunks()
-    ids = table["doc_id"].to_numpy()
+    ids = table["first_id"].to_numpy()
     values, cuts = shingles.values.to_numpy(), shingles.offsets.to_numpy()
     links = region_links([values[a:b] for a, b in zip(cuts[:-1], cuts[1:])])
     a, b = (ids[[link[k] for link in links]] if links else np.zeros(0, np.int64) for k in (0, 1))
@@ -119,21 +138,24 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         texts.mapInArrow(_anchored, "doc_id long, n_shingles long, set_key long, anchors array<long>")
     )
     classes = written(
-        anchored.where("n_shingles > 0").groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"))
+        anchored.where("n_shingles > 0 and doc_id is not null")
+        .groupBy("n_shingles", "set_key").agg(F.min("doc_id").alias("first_id"))
+    )
+    entries = anchored.select(
+        "set_key", F.col("n_shingles").cast("int").alias("n"), F.explode("anchors").alias("anchor")
     )
-    once = classes.select(F.col("first_id").alias("doc_id"), "n_shingles", "set_key").where("doc_id is not null")
-    entries = (
-        anchored.join(once, ["doc_id", "n_shingles", "set_key"], "left_semi")
-        .dropDuplicates(["doc_id"])
-        .select("doc_id", F.col("n_shingles").cast("int").alias("n"), F.explode("anchors").alias("anchor"))
+    pivot = Window.partitionBy("anchor")
+    shared = written(
+        entries.withColumns(
+            {"sharing": F.count("*").over(pivot), "others": F.min("set_key").over(pivot) < F.max("set_key").over(pivot)}
+        )
+        .where("others").drop("others").distinct()
     )
-    sharing = F.count("*").over(Window.partitionBy("anchor"))
-    shared = written(entries.withColumn("sharing", sharing).where("sharing > 1"))
 
     # A linked set has at least three quarters of this one's shingles; `need` is the smallest margin of such a set.
     least = "((3 * n + 3) div 4)"
     need = F.expr(f"least({least} - {least} div 4, {MARGIN} + {least} div 32)")
-    own = Window.partitionBy("doc_id")
+    own = Window.partitionBy("set_key", "n")
     regions = (
         shared.withColumns(
             {
@@ -145,29 +167,33 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
         )
         # Any `need` shared pivots include one of the rarest `entries - need + 1`.
         .where("entries >= need and place <= entries - need + 1")
-        .select("anchor", "doc_id", "central")
+        .select("anchor", "set_key", "central")
     )
     regions = written(regions)
     pivots = (
         regions.groupBy("anchor")
-        .agg(F.max(F.struct("central", -F.col("doc_id"))).alias("top"), F.count("*").alias("members"))
+        .agg(F.max(F.struct("central", "set_key")).alias("top"), F.count("*").alias("members"))
         .where("members > 1")
-        .select("anchor", (-F.col("top.col2")).alias("pivot"))
+        .select("anchor", F.col("top.set_key").alias("pivot"))
     )
-    members = written(regions.join(pivots, "anchor").select("pivot", "doc_id", "central").distinct())
+    members = written(regions.join(pivots, "anchor").select("pivot", "set_key", "central").distinct())
 
-    sets = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = written(sets.mapInArrow(_whole_sets, "doc_id long, shingles array<long>"))
+    wanted = texts.sparkSession.sparkContext.broadcast(HashFilter(members, "set_key"))
+    sets = texts.mapInArrow(
+        lambda batches: _whole_sets(batches, wanted.value), "set_key long, n_shingles long, shingles array<long>"
+    )
+    sets = written(sets).join(members.select("set_key").distinct(), "set_key", "left_semi")
+    sets = sets.dropDuplicates(["set_key", "n_shingles"]).join(classes, ["set_key", "n_shingles"]).select("set_key", "first_id", "shingles")
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
+    block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
         members.join(blocks, "pivot")
         .withColumn("block", block)
         .withColumn("other", other)
-        .select("pivot", "doc_id", "central", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select("pivot", "set_key", "central", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
     )
-    links = tasks.join(sets, "doc_id").groupBy("pivot", "i", "j").applyInArrow(_joined, "a long, b long")
+    links = tasks.join(sets, "set_key").groupBy("pivot", "i", "j").applyInArrow(_joined, "a long, b long")
 
     found = components(links).withColumnRenamed("node", "first_id")
     classes = classes.join(found, "first_id", "left")

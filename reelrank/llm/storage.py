@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import uuid
 
+import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reelrank.session import storage_root
 
@@ -19,3 +21,29 @@ def written(frame: DataFrame) -> DataFrame:
     path = f"{storage_root(spark)}/llm/{uuid.uuid4().hex}"
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+class HashFilter:
+    """A filter of fixed size over 64-bit values: it lets through all of its own and few others.
+
+    Its two megabytes go to every task, however many values it was built from.
+    With very many values it lets more through, never less.
+    """
+
+    BITS = 24
+
+    def __init__(self, values: DataFrame, column: str):
+        place = F.shiftrightunsigned(F.col(column), 64 - self.BITS)
+        words = (
+            values.select(place.alias("place"))
+            .groupBy(F.shiftright("place", 6).alias("at"))
+            .agg(F.bit_or(F.expr("shiftleft(1L, int(place & 63))")).alias("bits"))
+            .toArrow()
+        )
+        self.words = np.zeros(1 << (self.BITS - 6), np.uint64)
+        self.words[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+
+    def may_hold(self, values: np.ndarray) -> np.ndarray:
+        """Whether each 64-bit value may be one of the filter's own."""
+        place = values.view(np.uint64) >> np.uint64(64 - self.BITS)
+        return (self.words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1
