@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.joins import join_few
 from reelrank.llm.storage import written
 from reelrank.llm.text import GAP
 
@@ -32,25 +33,24 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     counts, so a text that fills a third of the table stays spread out.
     """
     body = docs.select("doc_id", normalised(F.col("text")).alias("body"))
-    body = body.withColumns(
-        {"length": F.length("body"), "prefix": F.xxhash64(F.left("body", F.lit(prefix_chars)))}
-    )
+    body = body.withColumn("length", F.length("body"))
+    body = body.withColumn("prefix", F.xxhash64("length", F.left("body", F.lit(prefix_chars))))
     keys = written(body.select("doc_id", "length", "prefix"))
     by_length = keys.groupBy("length").count().where("count > 1").select("length")
     by_prefix = (
         keys.join(by_length, "length", "left_semi")
-        .groupBy("length", "prefix")
+        .groupBy("prefix")
         .count()
         .where("count > 1")
-        .select("length", "prefix")
+        .select("prefix")
     )
     by_prefix = written(by_prefix)
-    alone = keys.join(by_prefix, ["length", "prefix"], "left_anti").select(
+    alone = keys.join(by_prefix, "prefix", "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(None).cast("string").alias("digest"),
     )
     full = written(
-        body.join(by_prefix, ["length", "prefix"], "left_semi").select("doc_id", F.sha2("body", 256).alias("digest"))
+        join_few(body, by_prefix, "prefix", "left_semi").select("doc_id", F.sha2("body", 256).alias("digest"))
     )
     groups = full.groupBy("digest").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return full.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest").unionByName(alone)
@@ -62,4 +62,4 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     Rows that share a ``doc_id`` stay or go together; rows without one stay.
     """
     dropped = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    return join_few(docs, dropped, "doc_id", "left_anti")

@@ -9,6 +9,7 @@ from reelrank.llm.chunk_dedup import repeated_spans
 from reelrank.llm.decontamination import contaminated
 from reelrank.llm.exact_dedup import exact_duplicates, normalised
 from reelrank.llm.jaccard_join import jaccard_components
+from reelrank.llm.joins import join_few
 from reelrank.llm.language_id import fit_language_id, predict_language
 from reelrank.llm.lm_scoring import score_texts
 from reelrank.llm.mixing import mix_sources
@@ -36,7 +37,7 @@ def rate_quality(spark: SparkSession, folder: str) -> DataFrame:
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     grades = labels.select("doc_id", grade.alias("grade")).where("grade is not null")
-    return score_quality(docs, fit_quality(docs.select("doc_id", "text").join(grades, "doc_id")))
+    return score_quality(docs, fit_quality(join_few(docs.select("doc_id", "text"), grades, "doc_id", "left")))
 
 
 def find_exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,7 +95,7 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity, learned from the labels of two thirds of the documents."""
     docs, held = _table(spark, folder, "documents"), _fold(3, 1)
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held)
-    model = fit_toxicity(docs.where(~held).select("doc_id", "text").join(labels, "doc_id", "left"))
+    model = fit_toxicity(join_few(docs.where(~held).select("doc_id", "text"), labels, "doc_id", "left"))
     return score_toxicity(docs, model).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

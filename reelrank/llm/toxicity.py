@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.llm.joins import join_few
 from reelrank.llm.storage import written
 from reelrank.llm.text import LOWER, blocks, word_hashes, word_spans
 
@@ -254,6 +255,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more, learned from ``labels(doc_id, toxic)``."""
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    training = docs.select("doc_id", "text").join(labels, "doc_id", "left")
+    training = join_few(docs.select("doc_id", "text"), labels, "doc_id", "left")
     toxic = score_toxicity(docs, fit_toxicity(training)).where(F.col("score") >= threshold)
-    return docs.join(toxic.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    return join_few(docs, toxic.select("doc_id").distinct(), "doc_id", "left_anti")
