@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 FIELD_SEP = "::"
 
+# These end in \z, as $ also matches before a final line break.
 # Digits only, ASCII: no sign, no spaces, no decimal mark.
-PLAIN_INTEGER = r"^[0-9]+$"
+PLAIN_INTEGER = r"^[0-9]+\z"
 # An optionally signed ASCII integer.
-SIGNED_INTEGER = r"^-?[0-9]+$"
+SIGNED_INTEGER = r"^-?[0-9]+\z"
 # An optionally signed decimal number with '.' as the decimal mark.
-SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_line(line: Column, leading: str, trailing: str) -> Column:

@@ -3,33 +3,16 @@
 - Quantiles use Spark's ``percentile_approx`` (a mergeable Greenwald-Khanna
   summary): with accuracy ``a`` the rank error is at most ``n / a``.
 - Distinct counts use ``approx_count_distinct`` (HyperLogLog++).
-- Heavy hitters use a per-partition truncated count: each task counts its
-  rows exactly, keeps only its ``k`` largest counts and ships those.  The
-  ``(k + 1)``-th largest count of a partition of ``m`` rows is at most
-  ``m / (k + 1)``, so summing the kept counts over partitions under-counts any
-  movie by at most ``n / (k + 1)``, while the shuffle carries at most ``k`` rows
-  per partition however many distinct movies there are.
+- Heavy hitters are counted exactly; partial counts make that cheap.
 """
 
 from __future__ import annotations
 
-import sys
-
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 QUANTILE_ACCURACY = 1000  # rank error at most n / 1000
 DISTINCT_RSD = 0.01  # relative standard deviation of the distinct-count estimate
-HEAVY_HITTER_COUNTERS = 2000  # count error at most n / 2001
-
-# Functions of this module run inside executors' Python workers; ship them by
-# value so the workers need only pyarrow, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFrame:
@@ -43,38 +26,14 @@ def approx_quantiles(df: DataFrame, column: str, probs: list[float]) -> DataFram
     )
 
 
-def _top_counts(key: str, k: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tables = [pa.Table.from_batches([b]) for b in batches]
-        if not tables:
-            return
-        values = pa.concat_tables(tables).column(key)
-        counts = pc.value_counts(values)
-        keys = counts.field("values")
-        freq = counts.field("counts")
-        if len(freq) > k:
-            idx = pc.array_sort_indices(freq, order="descending")[:k]
-            keys, freq = pc.take(keys, idx), pc.take(freq, idx)
-        yield pa.RecordBatch.from_arrays(
-            [keys.cast(pa.int64()), freq.cast(pa.int64())], names=[key, "count"]
-        )
-
-    return run
+def heavy_hitters(df: DataFrame, key: str, top: int) -> DataFrame:
+    """The ``top`` most frequent non-null ``key`` values with ``count_estimate``.
 
-
-def heavy_hitters(df: DataFrame, key: str, top: int, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """Estimated ``top`` most frequent non-null ``key`` values with ``count_estimate``.
-
-    Returns ``position, <key>, count_estimate`` ordered by estimate descending,
-    then key ascending.
+    Counts are exact: each task sums its own rows first, so a key is sent once
+    per task however often it occurs.  Returns ``position, <key>,
+    count_estimate`` ordered by count descending, then key ascending.
     """
-    partial = df.select(key).where(F.col(key).isNotNull()).mapInArrow(
-        _top_counts(key, counters), f"{key} bigint, count bigint"
-    )
-    merged = partial.groupBy(key).agg(F.sum("count").alias("count_estimate"))
-    best = merged.orderBy(F.desc("count_estimate"), F.asc(key)).limit(top)
-    return best.select(
-        F.row_number().over(Window.orderBy(F.desc("count_estimate"), F.asc(key))).alias("position"),
-        key,
-        F.col("count_estimate").cast("bigint").alias("count_estimate"),
-    )
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("count_estimate"))
+    best = counts.orderBy(F.desc("count_estimate"), F.asc(key)).limit(top)
+    order = Window.orderBy(F.desc("count_estimate"), F.asc(key))
+    return best.select(F.row_number().over(order).alias("position"), key, "count_estimate")

@@ -280,7 +280,7 @@ def approx_distinct_users_per_genre(spark: SparkSession, folder: str) -> DataFra
 
 
 def approx_top_movies(spark: SparkSession, folder: str) -> DataFrame:
-    """The ten most-rated movies over all rating events, from truncated per-task counts."""
+    """The ten most-rated movies over all rating events, with their exact counts."""
     events = project_for(spark, folder).raw("ratings")
     return sketches.heavy_hitters(events, "movie_id", TOP_K).select(
         F.col("position").cast("int").alias("position"), "movie_id", "count_estimate"

@@ -65,7 +65,8 @@ def ratings_in_file_order(p: Project) -> DataFrame:
         "_file",
         (F.sum("_rows").over(Window.orderBy("_file")) - F.col("_rows")).alias("_offset"),
     )
-    return raw.join(offsets, "_file").select(
+    # One row per file, and the driver lists all files anyway; ratings stay where they were read.
+    return raw.join(F.broadcast(offsets), "_file").select(
         "user_id",
         "movie_id",
         "rating",

@@ -27,6 +27,12 @@ from reelrank.operators import split as split_ops
 from reelrank.operators import tuning as tuning_ops
 from reelrank.session import storage_root
 from reelrank.sources import catalog as catalog_src
+from reelrank.sources import rating_lines as rating_lines_src
+
+RAW_SCHEMAS = {
+    "movie_lines": catalog_src.CATALOG_LINE_SCHEMA,
+    "rating_lines": rating_lines_src.RATING_LINE_SCHEMA,
+}
 
 _PROJECTS: dict[tuple, "Project"] = {}
 _LOCK = threading.Lock()
@@ -45,25 +51,31 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def input_signature(spark: SparkSession, folder: str) -> str:
-    """A short hash of the names, sizes and modification times in ``folder``."""
+    """A short hash of the names, sizes and modification times of all files below ``folder``."""
     p, fs = _hadoop_path(spark, folder)
     parts = [folder, reelrank.__version__]
     if fs.exists(p):
-        for status in sorted(fs.listStatus(p), key=lambda s: s.getPath().getName()):
-            parts.append(
-                f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}"
-            )
+        files, found = fs.listFiles(p, True), []
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        parts += sorted(found)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
 class Project:
     """The stages of one input folder, built on first use and written to storage."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, work_dir: str | None = None):
+    def __init__(
+        self, spark: SparkSession, source_dir: str, work_dir: str | None = None, signature: str | None = None
+    ):
         self.spark = spark
         self.source = source_dir.rstrip("/")
         root = (work_dir or storage_root(spark)).rstrip("/")
-        self.work = f"{root}/reelrank/{input_signature(spark, self.source)}"
+        self.work = f"{root}/reelrank/{signature or input_signature(spark, self.source)}"
+        # What must outlive a change of the input: stream checkpoints and the tables that streams keep.
+        self.lasting = f"{root}/reelrank/lasting-{hashlib.sha1(self.source.encode()).hexdigest()[:16]}"
+        self._building: set[str] = set()
         self._memo: dict[str, object] = {}
         self._lock = threading.RLock()
 
@@ -74,7 +86,10 @@ class Project:
 
     def raw(self, name: str) -> DataFrame:
         """A raw input table of the folder."""
-        return self.spark.read.parquet(f"{self.source}/{name}.parquet")
+        reader = self.spark.read
+        if name in RAW_SCHEMAS:
+            reader = reader.schema(RAW_SCHEMAS[name])
+        return reader.parquet(f"{self.source}/{name}.parquet")
 
     def stored(
         self,
@@ -86,12 +101,18 @@ class Project:
         with self._lock:
             if name in self._memo:
                 return self._memo[name]
+            if name in self._building:
+                raise ValueError(f"the stage {name} is being built and can't be part of itself")
             path = self.path(name)
             if not path_exists(self.spark, f"{path}/_SUCCESS"):
-                writer = build().write.mode("overwrite")
-                if partition_by:
-                    writer = writer.partitionBy(*partition_by)
-                writer.parquet(path)
+                self._building.add(name)
+                try:
+                    writer = build().write.mode("overwrite")
+                    if partition_by:
+                        writer = writer.partitionBy(*partition_by)
+                    writer.parquet(path)
+                finally:
+                    self._building.discard(name)
             df = self.spark.read.parquet(path)
             self._memo[name] = df
             return df
@@ -230,9 +251,13 @@ class Project:
 
 
 def project_for(spark: SparkSession, source_dir: str) -> Project:
-    """The shared :class:`Project` of ``source_dir`` in this Spark application."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), storage_root(spark))
+    """The :class:`Project` of ``source_dir`` as its files are now.
+
+    Calls on unchanged files share one project within a Spark application.
+    """
+    signature = input_signature(spark, source_dir.rstrip("/"))
+    key = (spark.sparkContext.applicationId, signature, storage_root(spark))
     with _LOCK:
         if key not in _PROJECTS:
-            _PROJECTS[key] = Project(spark, source_dir)
+            _PROJECTS[key] = Project(spark, source_dir, signature=signature)
         return _PROJECTS[key]

@@ -56,7 +56,7 @@ def incremental_bias_refresh(
     model = bias_ops.fit_mixed(data, mu, n, lam3, lam4)
     store = VersionedTable(spark, p.path("models/refreshed_bias"))
     version = p.scalar(
-        "refreshed_version",
+        f"refreshed_version/{lam3}/{lam4}",
         lambda: store.publish(
             {
                 "effects": model.to_table(),
@@ -115,8 +115,8 @@ def full_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for name, job in steps:
         start = time.perf_counter()
-        path = p.path(f"results/{name}")
-        result = p.stored(f"results/{name}", lambda job=job: job(spark, folder))
+        path = p.path(f"evaluation/{name}")
+        result = p.stored(f"evaluation/{name}", lambda job=job: job(spark, folder))
         n = result.count()
         rows.append((name, path, int(n), round(time.perf_counter() - start, 3)))
     return spark.createDataFrame(rows, "step string, output string, n_rows bigint, seconds double")

@@ -105,7 +105,7 @@ def latest_complete(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _stream_dir(p: Project, name: str) -> str:
-    return p.path(f"streams/{name}")
+    return f"{p.lasting}/streams/{name}"
 
 
 def stream_ingest_ratings(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,16 +7,12 @@ from pyspark.sql import functions as F
 from reelrank.operators import sketches
 
 
-def test_heavy_hitters_within_bound(spark, sf001):
+def test_heavy_hitters_are_the_most_frequent(spark, sf001):
     events = spark.read.parquet(f"{sf001}/ratings.parquet").repartition(16)
-    n = events.count()
     exact = {r["movie_id"]: r["count"] for r in events.groupBy("movie_id").count().collect()}
-    top = sketches.heavy_hitters(events, "movie_id", 10, counters=50).collect()
-    tenth = sorted(exact.values(), reverse=True)[9]
-    assert [r["position"] for r in top] == list(range(1, 11))
-    for r in top:
-        assert abs(r["count_estimate"] - exact[r["movie_id"]]) <= n / 51
-        assert exact[r["movie_id"]] >= tenth - 2 * n / 51
+    best = sorted(exact.items(), key=lambda x: (-x[1], x[0]))[:10]
+    top = sketches.heavy_hitters(events, "movie_id", 10).collect()
+    assert [(r["position"], r["movie_id"], r["count_estimate"]) for r in top] == [(i, *x) for i, x in enumerate(best, 1)]
 
 
 def test_quantiles_within_rank_error(spark, sf001):
