@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators import factorization as mf
 from reelrank.operators import metrics
+from reelrank.operators.top_scores import top_movies
 from reelrank.plans import models
 from reelrank.plans.project import Project, path_exists, project_for
 
@@ -48,7 +49,9 @@ def tuning(p: Project, which: str) -> DataFrame:
     """Cross-validated RMSE of every candidate, written once per fit set."""
 
     def build() -> DataFrame:
-        rows = mf.cross_validate(triplets(p, which))
+        rows = mf.cross_validate(
+            triplets(p, which), saved=lambda name, compute: p.saved_number(f"als/{which}/fits/{name}", compute)
+        )
         best = mf.best_candidate(rows)
         return p.spark.createDataFrame(
             [(r, u, i, m, (r, u, i, m) == best) for r, u, i, m in rows], TUNING_SCHEMA
@@ -123,12 +126,7 @@ def export_factors(spark: SparkSession, folder: str) -> DataFrame:
 def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
     """Each training user's ten movies with the highest factorization score."""
     p = project_for(spark, folder)
-    users, movies = id_maps(p, "train")
-    recs = mf.recommend(trained(p, "train"), users, movies, TOP_K)
-    order = Window.partitionBy("user_id").orderBy(F.desc("score"), F.asc("movie_id"))
-    return recs.select(
-        "user_id", F.row_number().over(order).cast("int").alias("rank"), "movie_id", "score"
-    )
+    return top_movies(factor_table(p, "train"), TOP_K, p.persist_as("als/train/top"))
 
 
 def _ranked_validation(spark: SparkSession, folder: str, descending: bool) -> DataFrame:

@@ -128,6 +128,17 @@ class Project:
                 self._memo[name] = compute()
             return self._memo[name]
 
+    def saved_number(self, name: str, compute: Callable[[], float]) -> float:
+        """A number that costs much to compute, written when known and read by later runs.
+
+        Calls for different names may run at the same time.
+        """
+        path = self.path(name)
+        if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            row = [(float(compute()),)]
+            self.spark.createDataFrame(row, "value double").coalesce(1).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path).first()["value"]
+
     # -- ingest ------------------------------------------------------------------
 
     def catalog(self) -> DataFrame:
