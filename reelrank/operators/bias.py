@@ -16,6 +16,7 @@ with the data and is never forced into a broadcast.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -111,6 +112,18 @@ class BiasModel:
             table = mean.unionByName(table)
         return table
 
+    @classmethod
+    def from_table(cls, table: DataFrame, lambdas: dict[str, float]) -> "BiasModel":
+        """The model that :meth:`to_table` gave, its mean row included."""
+        mean = table.where("kind = 'mean'").first()
+        effects = {
+            kind: table.where(F.col("kind") == kind).select(
+                F.col("genres" if kind == GENRE else "key_id").alias(key), "n", "effect"
+            )
+            for kind, key in KEYS.items()
+        }
+        return cls(mean["effect"], mean["n"], effects, lambdas)
+
     def persisted(self, persist) -> "BiasModel":
         """The same model with each effect table passed through ``persist(df, kind)``."""
         return BiasModel(
@@ -121,6 +134,34 @@ class BiasModel:
         )
 
 
+def predict_side_by_side(df: DataFrame, models: list[BiasModel], names: list[str]) -> DataFrame:
+    """Add each model's prediction under its name, as :meth:`BiasModel.predict` gives it.
+
+    The models' effects are first put side by side in one table per key, so the
+    rows are joined once per key, however many models there are.
+    """
+    totals = {name: F.lit(float(model.mu)) for name, model in zip(names, models)}
+    joined = []
+    for kind, key in KEYS.items():
+        having = {name: model.effects[kind] for name, model in zip(names, models) if kind in model.effects}
+        if not having:
+            continue
+        long = reduce(
+            DataFrame.unionByName,
+            [table.select(F.col(key).alias("_k"), F.lit(name).alias("_m"), "effect") for name, table in having.items()],
+        )
+        columns = {name: f"_b_{kind}_{name}" for name in having}
+        wide = long.groupBy("_k").agg(
+            *[F.max(F.when(F.col("_m") == name, F.col("effect"))).alias(column) for name, column in columns.items()]
+        )
+        same = df[key].eqNullSafe(wide["_k"]) if kind == GENRE else df[key] == wide["_k"]
+        df = df.join(wide, same, "left").drop("_k")
+        for name, column in columns.items():
+            totals[name] = totals[name] + F.col(column)
+        joined += columns.values()
+    return df.withColumns(totals).drop(*joined)
+
+
 def _residual(mu: float, *terms: str) -> Column:
     r = F.col("rating") - F.lit(float(mu))
     for t in terms:

@@ -117,13 +117,20 @@ def quarantine_rating_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merged_with_delivery(p: Project) -> DataFrame:
-    """Current ratings after the delivery is merged in, written as a new table."""
-    def build() -> DataFrame:
-        delivered = p.stored("delivery/typed", lambda: delivery_rows(p)).drop("line_no")
-        return current_ops.upsert_ratings(p.current(), delivered)
+    """Current ratings after this delivery and all earlier ones are merged in, written as a table.
+
+    Of an earlier delivery only the ratings that won are kept, which is all that
+    can still win.
+    """
+    def build(previous) -> dict[str, DataFrame]:
+        delivered = p.stored("delivery/typed", lambda: delivery_rows(p)).select(*current_ops.RATING_COLUMNS)
+        if previous:
+            earlier = previous("ratings").where("source = 'delivery'").select(*current_ops.RATING_COLUMNS)
+            delivered = delivered.unionByName(earlier)
+        return {"ratings": current_ops.upsert_ratings(p.current(), delivered)}
 
     delivery_quarantine(p)
-    return p.stored("current_after_delivery", build)
+    return p.continued("merged_deliveries", build)("ratings")
 
 
 def upsert_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
@@ -188,26 +195,41 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
     """Merge every readable archive's ratings and new movies into ratings and catalog.
 
     The merged ratings and merged catalog are written as tables; the catalog
-    keeps the main catalog's row for an id found in both.
+    keeps the main catalog's row for an id found in both.  A ledger lists the
+    archives merged so far, readable or not.  A later run unpacks only archives
+    that aren't on it.
     """
     p = project_for(spark, folder)
-    archive_ratings = load_archives(spark, folder)
-    archive_movies = load_archive_movies(spark, folder)
-
-    ratings = p.stored(
-        "merged/ratings",
-        lambda: current_ops.latest_per_pair(
-            p.current().unionByName(archive_ratings.select(*current_ops.RATING_COLUMNS))
-        ).select(*current_ops.RATING_COLUMNS),
-    )
-    catalog = p.stored(
-        "merged/catalog",
-        lambda: p.catalog().unionByName(
-            archive_movies.select("movie_id", "title", "genres").join(
-                p.catalog().select("movie_id"), "movie_id", "left_anti"
-            )
-        ),
-    )
-    return ratings.join(catalog, "movie_id", "left").select(
+
+    def build(previous) -> dict[str, DataFrame]:
+        archives = p.raw("archives")
+        listed = ["archive_id", "file_name", "received_at"]
+        if previous:
+            archives = archives.join(previous("ledger"), ["archive_id", "file_name"], "left_anti")
+            unpacked = p.stored("archives/unpacked_new", lambda: archive_src.unpack_archives(archives))
+        else:
+            unpacked = unpacked_archives(p)
+        ratings = archive_src.load_archives(unpacked).select(*current_ops.RATING_COLUMNS)
+        movies = archive_src.dated_archive_movies(unpacked, archives)
+        status = archive_src.archive_status(unpacked).select("archive_id", "readable")
+        ledger = archives.select(*listed).join(status, "archive_id", "left").distinct()
+        if previous:
+            ratings = ratings.unionByName(previous("ratings"))
+            movies = movies.unionByName(previous("archive_movies"))
+            ledger = ledger.unionByName(previous("ledger"))
+        latest = p.stored("archives/movies_so_far", lambda: archive_src.latest_archive_movies(movies))
+        new_movies = latest.select("movie_id", "title", "genres").join(
+            p.catalog().select("movie_id"), "movie_id", "left_anti"
+        )
+        merged = current_ops.latest_per_pair(p.current().unionByName(ratings))
+        return {
+            "ratings": merged.select(*current_ops.RATING_COLUMNS),
+            "catalog": p.catalog().select("movie_id", "title", "genres").unionByName(new_movies),
+            "archive_movies": latest,
+            "ledger": ledger,
+        }
+
+    merged = p.continued("merged_archives", build)
+    return merged("ratings").join(merged("catalog"), "movie_id", "left").select(
         "user_id", "movie_id", "rating", "epoch_seconds", "title", "genres"
     )

@@ -20,7 +20,7 @@ from reelrank.operators import bias as bias_ops
 from reelrank.operators import metrics
 from reelrank.operators import tuning as tuning_ops
 from reelrank.operators.common import global_row_number
-from reelrank.plans.project import Project, project_for
+from reelrank.plans.project import Project, input_signature, project_for
 from reelrank.plans.storage import VersionedTable
 
 SCORED = ["user_id", "movie_id", "rating", "prediction"]
@@ -35,6 +35,7 @@ TEST_LABELS = [
 VALIDATION_LABELS = ["Lineal mov+us", "Linear mov+us+gen", "REg mov+us", "REg mov+us+gen"]
 MAX_REFINE_ROUNDS = 20
 REFINE_STEPS = 40
+RANK_SALTS = 64
 
 
 # -- effects on train ------------------------------------------------------------------
@@ -234,36 +235,48 @@ def lambda_curve_genre_refined(spark: SparkSession, folder: str) -> DataFrame:
 # -- leaderboards --------------------------------------------------------------------------
 
 
-def _board(rows: list[tuple[str, DataFrame]]) -> DataFrame:
-    parts = [
-        metrics.rmse(scored).select(F.lit(i + 1).alias("position"), F.lit(label).alias("method"), "rmse")
-        for i, (label, scored) in enumerate(rows)
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+def _scores(p: Project, name: str, rows: DataFrame, labels: list[str], fitted: list[bias_ops.BiasModel]) -> DataFrame:
+    """``position, method, user_id, movie_id, rating, prediction`` of every row and model.
+
+    All models' predictions of a row are written side by side, once.
+    """
+    columns = [f"model_{i}" for i in range(1, len(labels) + 1)]
+    wide = p.stored(
+        f"scores/{name}",
+        lambda: bias_ops.predict_side_by_side(rows.select("user_id", "movie_id", "rating", "genres"), fitted, columns),
+    )
+    each = F.array(
+        *[
+            F.struct(F.lit(i).alias("position"), F.lit(label).alias("method"), F.col(column).alias("prediction"))
+            for i, (label, column) in enumerate(zip(labels, columns), 1)
+        ]
+    )
+    return wide.select("user_id", "movie_id", "rating", F.inline(each))
 
 
-def test_bias_scores(p: Project) -> list[tuple[str, DataFrame]]:
+def _board(p: Project, scores: DataFrame, labels: list[str]) -> DataFrame:
+    """RMSE of each labelled model, null where a row has no prediction or there are no rows."""
+    methods = p.spark.createDataFrame(list(enumerate(labels, 1)), "position int, method string")
+    by_method = metrics.rmse_by(scores, "position").select("position", "rmse")
+    return methods.join(by_method, "position", "left").orderBy("position")
+
+
+def test_bias_scores(p: Project) -> DataFrame:
+    """Every test rating scored by each of the four models fitted on train."""
     lam3, lam4 = _lambdas(p, None, None)
-    test = p.test()
-    return list(
-        zip(
-            TEST_LABELS,
-            [
-                _predict(p, "train", "plain", test),
-                _predict(p, "train", "plain_genre", test),
-                _predict(p, "train", "reg", test, lam3),
-                _predict(p, "train", "reg_genre", test, lam3, lam4),
-            ],
-        )
-    )
+    fitted = [
+        p.model("train", "plain"),
+        p.model("train", "plain_genre"),
+        p.model("train", "reg", lam3),
+        p.model("train", "reg_genre", lam3, lam4),
+    ]
+    return _scores(p, "test_bias", p.test(), TEST_LABELS, fitted)
 
 
 def leaderboard_test_bias(spark: SparkSession, folder: str) -> DataFrame:
     """The four bias models ranked by test RMSE, fitted on train."""
-    return _board(test_bias_scores(project_for(spark, folder)))
+    p = project_for(spark, folder)
+    return _board(p, test_bias_scores(p), TEST_LABELS)
 
 
 def dev_models(p: Project) -> dict[str, bias_ops.BiasModel]:
@@ -289,55 +302,40 @@ def refit_dev(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def validation_bias_scores(p: Project) -> list[tuple[str, DataFrame]]:
+def validation_bias_scores(p: Project) -> DataFrame:
+    """Every validation rating scored by each of the four models refitted on dev."""
     models = dev_models(p)
-    validation = p.validation()
     plain = models["plain"]
     item_user = bias_ops.BiasModel(
         plain.mu, plain.n, {k: plain.effects[k] for k in ("movie", "user")}
     )
-    return list(
-        zip(
-            VALIDATION_LABELS,
-            [
-                item_user.predict(validation).select(*SCORED),
-                plain.predict(validation).select(*SCORED),
-                models["reg"].predict(validation).select(*SCORED),
-                models["reg_genre"].predict(validation).select(*SCORED),
-            ],
-        )
-    )
+    fitted = [item_user, plain, models["reg"], models["reg_genre"]]
+    return _scores(p, "validation_bias", p.validation(), VALIDATION_LABELS, fitted)
 
 
 def _rmse_by_activity(spark: SparkSession, folder: str, key: str, count_name: str) -> DataFrame:
     """Validation RMSE of each refitted bias model per power-of-ten band of ``key``'s dev ratings."""
     p = project_for(spark, folder)
-    activity = p.dev().groupBy(key).agg(F.count(F.lit(1)).alias("_activity"))
-    parts = []
-    for i, (label, scored) in enumerate(validation_bias_scores(p)):
-        banded = scored.join(activity, key, "left").withColumn(
-            "band", F.floor(F.log10("_activity")).cast("int")
-        )
-        members = banded.groupBy("band").agg(F.count_distinct(key).alias(count_name))
-        parts.append(
-            metrics.rmse_by(banded, "band")
-            .join(members, "band", "left")
-            .select(
-                F.lit(i + 1).alias("position"),
-                F.lit(label).alias("method"),
-                "band",
-                F.pow(F.lit(10), F.col("band")).cast("bigint").alias("min_ratings"),
-                (F.pow(F.lit(10), F.col("band") + 1) - 1).cast("bigint").alias("max_ratings"),
-                F.col(count_name).cast("bigint").alias(count_name),
-                "n",
-                "n_scored",
-                "rmse",
-            )
+    band = F.floor(F.log10(F.count(F.lit(1)))).cast("int").alias("band")
+    bands = p.dev().groupBy(key).agg(band)
+    members = p.validation().select(key).distinct().join(bands, key, "left")
+    members = members.groupBy("band").agg(F.count(key).alias(count_name))
+    banded = validation_bias_scores(p).join(bands, key, "left")
+    return (
+        metrics.rmse_by(banded, "position", "method", "band")
+        .join(members, "band", "left")
+        .select(
+            "position",
+            "method",
+            "band",
+            F.pow(F.lit(10), F.col("band")).cast("bigint").alias("min_ratings"),
+            (F.pow(F.lit(10), F.col("band") + 1) - 1).cast("bigint").alias("max_ratings"),
+            F.col(count_name).cast("bigint").alias(count_name),
+            "n",
+            "n_scored",
+            "rmse",
         )
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
 
 
 def rmse_by_user_activity(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +364,8 @@ def rmse_by_movie_popularity(spark: SparkSession, folder: str) -> DataFrame:
 
 def leaderboard_validation_bias(spark: SparkSession, folder: str) -> DataFrame:
     """The four bias models refitted on dev and ranked by validation RMSE."""
-    return _board(validation_bias_scores(project_for(spark, folder)))
+    p = project_for(spark, folder)
+    return _board(p, validation_bias_scores(p), VALIDATION_LABELS)
 
 
 def meets_target(spark: SparkSession, folder: str) -> DataFrame:
@@ -377,26 +376,42 @@ def meets_target(spark: SparkSession, folder: str) -> DataFrame:
 # -- the final model -------------------------------------------------------------------------
 
 
+def saved_models(p: Project) -> VersionedTable:
+    """All saved versions of the final model: those fitted on dev, and refreshed ones."""
+    return VersionedTable(p.spark, f"{p.lasting}/models/final_bias")
+
+
+def save_model(p: Project, model: bias_ops.BiasModel, data: str, inputs: str) -> int:
+    """Save ``model``, fitted on ``data`` (``'dev'`` or ``'merged'``), as the newest version.
+
+    ``inputs`` is the signature of the files that it was fitted on.
+    """
+    params = [(data, inputs, float(model.lambdas["lambda3"]), float(model.lambdas["lambda4"]))]
+    schema = "data string, inputs string, lambda3 double, lambda4 double"
+    return saved_models(p).publish({"effects": model.to_table(), "params": p.spark.createDataFrame(params, schema)})
+
+
+def read_model(p: Project, version: int) -> bias_ops.BiasModel:
+    """The final model as saved in ``version``."""
+    params = saved_models(p).read("params", version).first()
+    lambdas = {name: params[name] for name in ("lambda3", "lambda4")}
+    return bias_ops.BiasModel.from_table(saved_models(p).read("effects", version), lambdas)
+
+
 def final_model(p: Project) -> bias_ops.BiasModel:
-    """Model 4 refitted on dev with the chosen lambdas, saved as a versioned table."""
-    model = dev_models(p)["reg_genre"]
-
-    def save() -> bool:
-        store = VersionedTable(p.spark, p.path("models/final_bias"))
-        if store.current() is None:
-            store.publish(
-                {
-                    "effects": model.to_table(),
-                    "params": p.spark.createDataFrame(
-                        [(model.lambdas["lambda3"], model.lambdas["lambda4"], float(model.mu), int(model.n))],
-                        "lambda3 double, lambda4 double, mu double, n bigint",
-                    ),
-                }
-            )
-        return True
-
-    p.scalar("final_model_saved", save)
-    return model
+    """Model 4 refitted on dev with the chosen lambdas, read from its saved version.
+
+    It is fitted and saved when there is none for the ratings and catalog as
+    they are now.  New deliveries alone don't cause a fit.
+    """
+    def saved() -> bias_ops.BiasModel:
+        inputs = input_signature(p.spark, *[f"{p.source}/{name}.parquet" for name in ("ratings", "movie_lines")])
+        version = saved_models(p).latest("params", (F.col("data") == "dev") & (F.col("inputs") == inputs))
+        if version is None:
+            version = save_model(p, dev_models(p)["reg_genre"], "dev", inputs)
+        return read_model(p, version)
+
+    return p.scalar("final_model", saved)
 
 
 def fit_bias_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -439,6 +454,9 @@ def recommend_by_bias(spark: SparkSession, folder: str) -> DataFrame:
     ``r`` being the user's rating count.  The job therefore pairs each user
     with only those leading ranks (``10 * users + ratings`` pairs in total, not
     users times movies), drops the rated pairs and keeps the first ten.
+
+    All users need the leading ranks, so each rank is spread over ``RANK_SALTS``
+    keys by user, and the movie order is repeated once for each.
     """
     p = project_for(spark, folder)
     model = final_model(p)
@@ -469,7 +487,8 @@ def recommend_by_bias(spark: SparkSession, folder: str) -> DataFrame:
                 "order_rank"
             ),
         )
-        .join(ranked, "order_rank")
+        .withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(RANK_SALTS)))
+        .join(ranked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(RANK_SALTS - 1)))), ["order_rank", "salt"])
         .join(rated, ["user_id", "movie_id"], "left_anti")
     )
     per_user = Window.partitionBy("user_id").orderBy("order_rank")

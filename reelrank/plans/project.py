@@ -25,6 +25,7 @@ from reelrank.operators import bias as bias_ops
 from reelrank.operators import current as current_ops
 from reelrank.operators import split as split_ops
 from reelrank.operators import tuning as tuning_ops
+from reelrank.plans.storage import VersionedTable, hadoop_path
 from reelrank.session import storage_root
 from reelrank.sources import catalog as catalog_src
 from reelrank.sources import rating_lines as rating_lines_src
@@ -38,28 +39,29 @@ _PROJECTS: dict[tuple, "Project"] = {}
 _LOCK = threading.Lock()
 
 
-def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on the (possibly distributed) file system."""
-    p, fs = _hadoop_path(spark, path)
+    p, fs = hadoop_path(spark, path)
     return bool(fs.exists(p))
 
 
-def input_signature(spark: SparkSession, folder: str) -> str:
-    """A short hash of the names, sizes and modification times of all files below ``folder``."""
-    p, fs = _hadoop_path(spark, folder)
-    parts = [folder, reelrank.__version__]
+def input_files(spark: SparkSession, folder: str) -> list[str]:
+    """Name, size and modification time of all files below ``folder``."""
+    p, fs = hadoop_path(spark, folder)
+    found = []
     if fs.exists(p):
-        files, found = fs.listFiles(p, True), []
+        files = fs.listFiles(p, True)
         while files.hasNext():
             status = files.next()
             found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-        parts += sorted(found)
+    return sorted(found)
+
+
+def input_signature(spark: SparkSession, *folders: str) -> str:
+    """A short hash of all files below ``folders``."""
+    parts = [*folders, reelrank.__version__]
+    for folder in folders:
+        parts += input_files(spark, folder)
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
@@ -72,8 +74,9 @@ class Project:
         self.spark = spark
         self.source = source_dir.rstrip("/")
         root = (work_dir or storage_root(spark)).rstrip("/")
-        self.work = f"{root}/reelrank/{signature or input_signature(spark, self.source)}"
-        # What must outlive a change of the input: stream checkpoints and the tables that streams keep.
+        self.signature = signature or input_signature(spark, self.source)
+        self.work = f"{root}/reelrank/{self.signature}"
+        # What must outlive a change of the input: stream checkpoints, merged deliveries and saved models.
         self.lasting = f"{root}/reelrank/lasting-{hashlib.sha1(self.source.encode()).hexdigest()[:16]}"
         self._building: set[str] = set()
         self._memo: dict[str, object] = {}
@@ -139,6 +142,35 @@ class Project:
             self.spark.createDataFrame(row, "value double").coalesce(1).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path).first()["value"]
 
+    def continued(
+        self, name: str, build: Callable[[Callable[[str], DataFrame] | None], dict[str, DataFrame]]
+    ) -> Callable[[str], DataFrame]:
+        """Tables that keep what earlier deliveries brought, as a reader by table name.
+
+        When the folder's files change, ``build(previous)`` makes the next version
+        from them and the version before.  ``previous`` is None at first, and again
+        when a ratings file seen earlier is gone: those ratings were replaced, so
+        nothing merged into them counts any more.
+        """
+        store = VersionedTable(self.spark, f"{self.lasting}/{name}")
+
+        def update() -> int:
+            files, last = input_files(self.spark, f"{self.source}/ratings.parquet"), store.current()
+            if last is not None:
+                seen = store.read("inputs", last).first()
+                if seen["signature"] == self.signature:
+                    return last
+                if not set(seen["ratings_files"]) <= set(files):
+                    last = None
+            tables = build(None if last is None else lambda table: store.read(table, last))
+            inputs = self.spark.createDataFrame(
+                [(self.signature, files)], "signature string, ratings_files array<string>"
+            )
+            return store.publish({**tables, "inputs": inputs})
+
+        version = self.scalar(f"version/{name}", update)
+        return lambda table: store.read(table, version)
+
     # -- ingest ------------------------------------------------------------------
 
     def catalog(self) -> DataFrame:

@@ -11,18 +11,25 @@ from reelrank.operators import bias as bias_ops
 from reelrank.operators import current as current_ops
 from reelrank.plans import explore, ingest, models, splits
 from reelrank.plans.project import project_for
-from reelrank.plans.storage import VersionedTable
 
 
-def score_rating_drop(spark: SparkSession, folder: str) -> DataFrame:
+def score_rating_drop(spark: SparkSession, folder: str, refreshed: bool = False) -> DataFrame:
     """Score a delivered batch with the saved final bias model.
 
     The delivery's valid lines are reduced to the latest rating per pair and
     joined to the catalog's genres; ``known`` tells whether the model could
-    score the pair.
+    score the pair.  With ``refreshed``, the newest model that
+    :func:`incremental_bias_refresh` saved is used instead of the one fitted on
+    the development set.
     """
     p = project_for(spark, folder)
-    model = models.final_model(p)
+    if refreshed:
+        version = models.saved_models(p).latest("params", F.col("data") == "merged")
+        if version is None:
+            raise ValueError(f"no refreshed model is saved for {folder}; run incremental_bias_refresh first")
+        model = models.read_model(p, version)
+    else:
+        model = models.final_model(p)
     delivered = current_ops.latest_per_pair(
         ingest.load_rating_lines(spark, folder).drop("line_no")
     ).select(*current_ops.RATING_COLUMNS)
@@ -44,30 +51,20 @@ def incremental_bias_refresh(
     The fit runs from scratch on the merged table: every effect is a sum over
     its group, and a delivery both adds and replaces ratings, so re-aggregating
     the merged table is the exact refresh; its cost is one pass with partial
-    aggregation.  The new effect tables replace the saved ones atomically as a
-    new version of the model.
+    aggregation.  The new effect tables become the newest version of the saved
+    model in one step, so readers see the old tables or the new ones.
     """
     p = project_for(spark, folder)
     lam3 = p.lambda3() if lam3 is None else lam3
     lam4 = p.lambda4() if lam4 is None else lam4
-    merged = ingest.merged_with_delivery(p)
-    data = merged.join(p.catalog().select("movie_id", "genres"), "movie_id", "left")
-    mu, n = bias_ops.global_mean(data)
-    model = bias_ops.fit_mixed(data, mu, n, lam3, lam4)
-    store = VersionedTable(spark, p.path("models/refreshed_bias"))
-    version = p.scalar(
-        f"refreshed_version/{lam3}/{lam4}",
-        lambda: store.publish(
-            {
-                "effects": model.to_table(),
-                "params": spark.createDataFrame(
-                    [(float(lam3), float(lam4), float(mu), int(n))],
-                    "lambda3 double, lambda4 double, mu double, n bigint",
-                ),
-            }
-        ),
-    )
-    return store.read("effects", version)
+
+    def refresh() -> int:
+        data = ingest.merged_with_delivery(p).join(p.catalog().select("movie_id", "genres"), "movie_id", "left")
+        mu, n = bias_ops.global_mean(data)
+        return models.save_model(p, bias_ops.fit_mixed(data, mu, n, lam3, lam4), "merged", p.signature)
+
+    version = p.scalar(f"refreshed_model/{lam3}/{lam4}", refresh)
+    return models.saved_models(p).read("effects", version)
 
 
 def full_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:

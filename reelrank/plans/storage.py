@@ -9,7 +9,7 @@ place; they are the history of the model.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 MARKER = "_COMMITTED"
 
@@ -57,6 +57,13 @@ class VersionedTable:
             raise FileNotFoundError(f"no committed version under {self.path}")
         return self.spark.read.parquet(f"{self.path}/v={version:06d}/{name}")
 
+    def latest(self, name: str, condition: Column) -> int | None:
+        """The highest committed version whose table ``name`` has a row that meets ``condition``."""
+        for version in reversed(self._versions()):
+            if self._committed(version) and not self.read(name, version).where(condition).isEmpty():
+                return version
+        return None
+
     def publish(self, tables: dict[str, DataFrame]) -> int:
         """Write ``tables`` as a new version and commit it; returns the version."""
         versions = self._versions()

@@ -202,7 +202,9 @@ def test_rmse_by_activity_matches_per_band_brute_force(spark, odd, job, key, mem
     for member, c in counts.items():
         band = len(str(c)) - 1
         bands.setdefault(band, []).append(member)
-    for label, scored in models.validation_bias_scores(p):
+    scores = models.validation_bias_scores(p)
+    for label in models.VALIDATION_LABELS:
+        scored = scores.where(F.col("method") == label)
         total = sum(out[(label, b)]["n"] for b in bands if (label, b) in out)
         assert total == metrics.rmse(scored).first()["n"]
         for band, ids in bands.items():
