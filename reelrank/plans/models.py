@@ -13,6 +13,8 @@ scored on validation.  The four models are:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -382,7 +384,7 @@ def saved_models(p: Project) -> VersionedTable:
 
 
 def save_model(p: Project, model: bias_ops.BiasModel, data: str, inputs: str) -> int:
-    """Save ``model``, fitted on ``data`` (``'dev'`` or ``'merged'``), as the newest version.
+    """Save ``model``, fitted on ``data`` (``'dev'`` or ``'merged'``) or ``'published'``, as the newest version.
 
     ``inputs`` is the signature of the files that it was fitted on.
     """
@@ -419,6 +421,44 @@ def fit_bias_model(spark: SparkSession, folder: str) -> DataFrame:
     return final_model(project_for(spark, folder)).to_table()
 
 
+def backtest_by_year(
+    spark: SparkSession, folder: str, lam3: float | None = None, lam4: float | None = None
+) -> DataFrame:
+    """Error of the final model in each calendar year, fitted on all earlier years.
+
+    This is how the model would have done in use.  ``rmse_mean`` is the error of
+    predicting the earlier mean for the same rows.  Ratings are written by year,
+    so each fit reads its years only; each year's result is written too, and a
+    stopped run goes on with the years still missing.
+    """
+    p = project_for(spark, folder)
+    lam3, lam4 = _lambdas(p, lam3, lam4)
+    rows = p.stored(
+        "backtest/ratings",
+        lambda: p.enriched().select("user_id", "movie_id", "rating", "genres", F.year("rated_at").alias("year")),
+        partition_by=["year"],
+    )
+
+    def tested(year: int) -> DataFrame:
+        past = rows.where(F.col("year") < year)
+        mu, n_past = bias_ops.global_mean(past)
+        scored = bias_ops.fit_mixed(past, mu, n_past, lam3, lam4).predict(rows.where(F.col("year") == year))
+        known, rating = F.col("prediction").isNotNull(), F.col("rating")
+        return scored.agg(
+            F.lit(year).alias("year"),
+            F.lit(n_past).cast("bigint").alias("n_past"),
+            F.count("*").alias("n"),
+            F.count("prediction").alias("n_scored"),
+            F.sqrt(F.avg((F.col("prediction") - rating) ** 2)).alias("rmse"),
+            F.sqrt(F.avg(F.when(known, (F.lit(mu) - rating) ** 2))).alias("rmse_mean"),
+        )
+
+    years = sorted(r["year"] for r in rows.select("year").distinct().collect())
+    results = [p.stored(f"backtest/{lam3}_{lam4}/{year}", lambda: tested(year)) for year in years[1:]]
+    schema = "year int, n_past bigint, n bigint, n_scored bigint, rmse double, rmse_mean double"
+    return reduce(DataFrame.unionByName, results, spark.createDataFrame([], schema))
+
+
 def _ranked_validation(spark: SparkSession, folder: str, descending: bool) -> DataFrame:
     p = project_for(spark, folder)
     scored = final_model(p).predict(p.validation())

@@ -171,6 +171,12 @@ class Project:
         version = self.scalar(f"version/{name}", update)
         return lambda table: store.read(table, version)
 
+    def over(self, name: str, ratings: DataFrame) -> "Project":
+        """The same stages over other current ratings, stored under ``name``."""
+        other = Project(self.spark, self.source, signature=f"{self.signature}/{name}")
+        other._memo = {"current_ratings": ratings, "catalog": self.catalog()}
+        return other
+
     # -- ingest ------------------------------------------------------------------
 
     def catalog(self) -> DataFrame:

@@ -13,23 +13,24 @@ from reelrank.plans import explore, ingest, models, splits
 from reelrank.plans.project import project_for
 
 
-def score_rating_drop(spark: SparkSession, folder: str, refreshed: bool = False) -> DataFrame:
+def score_rating_drop(spark: SparkSession, folder: str, fitted_on: str = "dev") -> DataFrame:
     """Score a delivered batch with the saved final bias model.
 
     The delivery's valid lines are reduced to the latest rating per pair and
     joined to the catalog's genres; ``known`` tells whether the model could
-    score the pair.  With ``refreshed``, the newest model that
-    :func:`incremental_bias_refresh` saved is used instead of the one fitted on
-    the development set.
+    score the pair.  ``fitted_on`` names another saved model than the one fitted
+    on the development set: ``'merged'`` is the newest that
+    :func:`incremental_bias_refresh` saved, ``'published'`` the newest that
+    :func:`retrain_and_promote` chose.
     """
     p = project_for(spark, folder)
-    if refreshed:
-        version = models.saved_models(p).latest("params", F.col("data") == "merged")
+    if fitted_on == "dev":
+        model = models.final_model(p)
+    else:
+        version = models.saved_models(p).latest("params", F.col("data") == fitted_on)
         if version is None:
-            raise ValueError(f"no refreshed model is saved for {folder}; run incremental_bias_refresh first")
+            raise ValueError(f"no {fitted_on} model is saved for {folder}")
         model = models.read_model(p, version)
-    else:
-        model = models.final_model(p)
     delivered = current_ops.latest_per_pair(
         ingest.load_rating_lines(spark, folder).drop("line_no")
     ).select(*current_ops.RATING_COLUMNS)
@@ -67,6 +68,47 @@ def incremental_bias_refresh(
     return models.saved_models(p).read("effects", version)
 
 
+def retrain_and_promote(spark: SparkSession, folder: str) -> DataFrame:
+    """Tune and fit the bias model anew after a delivery, and publish it if it beats the current one.
+
+    Both models predict the delivered ratings that the new split holds out for
+    validation, which neither has seen.  Errors are compared over the rows that
+    both can score.  The new model is published if its error is lower, else the
+    current one stays; readers see the change only when the comparison is done.
+    """
+    p = project_for(spark, folder)
+    merged = ingest.merged_with_delivery(p)
+
+    def compare() -> DataFrame:
+        after = p.over("after_delivery", merged.select(*current_ops.RATING_COLUMNS))
+        candidates = {"current": models.final_model(p), "retrained": models.dev_models(after)["reg_genre"]}
+        delivered = merged.where("source = 'delivery'").select(*current_ops.PAIR)
+        rows = after.validation().join(delivered, current_ops.PAIR, "left_semi")
+        scored = bias_ops.predict_side_by_side(rows, list(candidates.values()), list(candidates))
+        both = F.col("current").isNotNull() & F.col("retrained").isNotNull()
+        found = scored.agg(
+            F.count("*").alias("n"),
+            *[F.count(name).alias(f"{name}_scored") for name in candidates],
+            *[
+                F.sqrt(F.avg(F.when(both, (F.col(name) - F.col("rating")) ** 2))).alias(f"{name}_rmse")
+                for name in candidates
+            ],
+        ).first()
+        better = found["n"] > 0 and found["retrained_rmse"] is not None and found["retrained_rmse"] < found["current_rmse"]
+        chosen = "retrained" if better else "current"
+        models.save_model(p, candidates[chosen], "published", p.signature)
+        return spark.createDataFrame(
+            [
+                (name, float(model.lambdas["lambda3"]), float(model.lambdas["lambda4"]), found["n"],
+                 found[f"{name}_scored"], found[f"{name}_rmse"], name == chosen)
+                for name, model in candidates.items()
+            ],
+            "model string, lambda3 double, lambda4 double, n bigint, n_scored bigint, rmse double, published boolean",
+        )
+
+    return p.stored("results/promotion", compare)
+
+
 def full_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     """Run the whole project and report each step's output path, rows and seconds.
 

@@ -102,7 +102,7 @@ def test_refresh_saves_a_version_for_its_lambdas(spark, shop):
         for movie, effect in effects(lam).items():
             own = [r["rating"] - mu for r in rows if r["movie_id"] == movie]
             assert effect == pytest.approx(sum(own) / (len(own) + lam))
-    known = {r["user_id"]: r["known"] for r in runs.score_rating_drop(spark, shop, refreshed=True).collect()}
+    known = {r["user_id"]: r["known"] for r in runs.score_rating_drop(spark, shop, fitted_on="merged").collect()}
     assert known[99]
 
 
@@ -151,3 +151,56 @@ def test_quality_report_counts_each_defect(spark, tmp_path):
         "n_rows": 8, "null_rating": 1, "null_epoch": 1, "off_scale": 1,
         "repeated_rows": 1, "rerated_pairs": 1, "orphan_rows": 1, "late_rows": 1,
     }
+
+
+def mean(values):
+    values = list(values)
+    return sum(values) / len(values)
+
+
+def test_backtest_uses_earlier_years_only(spark, tmp_path):
+    folder, rng, lam3, lam4 = str(tmp_path), random.Random(3), 2.0, 3.0
+    rows = [
+        (u, m, float(rng.randint(1, 5)), 978307200 + rng.randrange(3 * 365 * 86400))  # 2001 to 2003
+        for u in range(1, 13) for m in rng.sample(range(1, 9), 5)
+    ]
+    add(spark, folder, "ratings", rows, RATINGS)
+    add(spark, folder, "movie_lines", [(m, f"{m}::Film {m} (2000)::{'Drama' if m % 2 else 'War'}") for m in range(1, 8)], LINES)
+    genre = lambda m: None if m == 8 else m % 2
+    year_of = lambda t: 2001 + (t - 978307200) // (365 * 86400)
+
+    def effects(past, key, residual, lam):
+        groups = {}
+        for r in past:
+            groups.setdefault(key(r), []).append(residual(r))
+        return {k: sum(v) / (len(v) + lam) for k, v in groups.items()}
+
+    got = {r["year"]: r for r in models.backtest_by_year(spark, folder, lam3, lam4).collect()}
+    assert set(got) == {2002, 2003}
+    user, movie = lambda r: r[0], lambda r: r[1]
+    for year, row in got.items():
+        past = [r for r in rows if year_of(r[3]) < year]
+        mu = mean(r[2] for r in past)
+        item = {lam: effects(past, movie, lambda r: r[2] - mu, lam) for lam in (0.0, lam3, lam4)}
+        users = effects(past, user, lambda r: r[2] - mu - item[lam3][r[1]], lam4)
+        plain = effects(past, user, lambda r: r[2] - mu - item[0.0][r[1]], 0.0)
+        genres = effects(past, lambda r: genre(r[1]), lambda r: r[2] - mu - item[0.0][r[1]] - plain[r[0]], lam4)
+        now = [r for r in rows if year_of(r[3]) == year]
+        known = [r for r in now if r[0] in users and r[1] in item[lam4]]
+        errors = [mu + item[lam4][r[1]] + users[r[0]] + genres[genre(r[1])] - r[2] for r in known]
+        assert (row["n_past"], row["n"], row["n_scored"]) == (len(past), len(now), len(known))
+        assert row["rmse"] == pytest.approx(mean(e * e for e in errors) ** 0.5)
+        assert row["rmse_mean"] == pytest.approx(mean((r[2] - mu) ** 2 for r in known) ** 0.5)
+
+
+def test_the_better_model_is_published(spark, shop):
+    # Invented: the users turn their taste around, so a model that knows the delivery is better.
+    lines = [(100 + 15 * u + m, f"{u}::{m}::{5 if m < 8 else 1}::1100000000") for u in range(1, 41) for m in range(1, 16)]
+    add(spark, shop, "rating_lines", lines, LINES)
+    rows = {r["model"]: r for r in runs.retrain_and_promote(spark, shop).collect()}
+    assert set(rows) == {"current", "retrained"}
+    assert rows["retrained"]["n"] == rows["current"]["n"] > 20
+    assert rows["retrained"]["rmse"] < 1 < rows["current"]["rmse"]
+    assert rows["retrained"]["published"] and not rows["current"]["published"]
+    scored = runs.score_rating_drop(spark, shop, fitted_on="published").where("user_id = 5")
+    assert all(abs(r["prediction"] - r["rating"]) < 1.5 for r in scored.collect())
