@@ -183,18 +183,23 @@ def jaccard_components(docs: DataFrame) -> DataFrame:
     sets = texts.mapInArrow(
         lambda batches: _whole_sets(batches, wanted.value), "set_key long, n_shingles long, shingles array<long>"
     )
-    sets = written(sets).join(members.select("set_key").distinct(), "set_key", "left_semi")
-    sets = sets.dropDuplicates(["set_key", "n_shingles"]).join(classes, ["set_key", "n_shingles"]).select("set_key", "first_id", "shingles")
+    # Whole sets are the bulk of the data. With a single key they move once to drop copies and meet
+    # their regions, and once more to the tasks.
+    set_id = F.struct("set_key", "n_shingles").alias("set_id")
+    sets = written(sets).select(set_id, "shingles").dropDuplicates(["set_id"])
     blocks = members.groupBy("pivot").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"))
     block = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     tasks = (
         members.join(blocks, "pivot")
+        .join(classes, "set_key")
         .withColumn("block", block)
         .withColumn("other", other)
-        .select("pivot", "set_key", "central", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"))
+        .select(
+            "pivot", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), set_id, "first_id", "central"
+        )
     )
-    links = tasks.join(sets, "set_key").groupBy("pivot", "i", "j").applyInArrow(_joined, "a long, b long")
+    links = tasks.join(sets, "set_id").drop("set_id").groupBy("pivot", "i", "j").applyInArrow(_joined, "a long, b long")
 
     found = components(links).withColumnRenamed("node", "first_id")
     classes = classes.join(found, "first_id", "left")
