@@ -12,10 +12,11 @@ from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators import current as current_ops
 from reelrank.operators import factorization as mf
 from reelrank.operators import metrics
-from reelrank.operators.top_scores import top_movies
-from reelrank.plans import models
+from reelrank.operators.top_scores import top_movies, top_unrated
+from reelrank.plans import ingest, models
 from reelrank.plans.project import Project, path_exists, project_for
 
 TOP_K = 10
@@ -129,6 +130,24 @@ def recommend_top_k(spark: SparkSession, folder: str) -> DataFrame:
     return top_movies(factor_table(p, "train"), TOP_K, p.persist_as("als/train/top"))
 
 
+def recommend_new_users(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten unrated movies for each user first seen in a delivery, without training again.
+
+    The saved model's movie factors stay as they are; each new user's vector is
+    solved from the ratings delivered for them.  ``n_ratings`` counts those used.
+    """
+    p = project_for(spark, folder)
+    delivered = current_ops.latest_per_pair(ingest.load_rating_lines(spark, folder).drop("line_no"))
+    rated = p.stored("als/new_users/ratings", lambda: delivered.join(p.current().select("user_id"), "user_id", "left_anti"))
+    best = tuning(p, "train").where("is_best").first()
+    table = factor_table(p, "train")
+    reg = mf.reg_param(best["l2_user"], best["l2_item"])
+    users = p.stored("als/new_users/factors", lambda: mf.fold_in(rated, table, reg))
+    vectors = users.select(F.lit("user").alias("kind"), F.col("user_id").alias("id"), "factors")
+    top = top_unrated(vectors.unionByName(table.where("kind = 'movie'")), rated, TOP_K, p.persist_as("als/new_users/top"))
+    return top.join(users, "user_id").select("user_id", "rank", "movie_id", "n_ratings", "score")
+
+
 def _ranked_validation(spark: SparkSession, folder: str, descending: bool) -> DataFrame:
     p = project_for(spark, folder)
     rows = scored(p, "dev", p.validation())
