@@ -39,8 +39,8 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add to each document of the mix how many of its words are taken, repeats counted."""
-    taken = mix_sources(docs).where("taken > 0").select("doc_id", "size", "taken")
-    return docs.join(taken, "doc_id")
+    others = [c for c in docs.columns if c not in ("doc_id", "source")]
+    return mix_sources(docs, keep=others).where("taken > 0").select(*docs.columns, "size", "taken")
 
 
 STAGES = [

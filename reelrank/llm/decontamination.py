@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.joins import join_few
+from reelrank.llm.joins import drop_found
 from reelrank.llm.storage import HashFilter, written
 from reelrank.llm.text import blocks, windows, word_hashes, word_spans
 
@@ -146,5 +146,4 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED) -> DataFrame:
     """``docs`` without the documents that hold a benchmark item."""
-    found = contaminated(docs, benchmark, covered).select("doc_id").distinct()
-    return join_few(docs, found, "doc_id", "left_anti")
+    return drop_found(docs, lambda texts: contaminated(texts, benchmark, covered))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.joins import join_few
+from reelrank.llm.joins import join_few, split_few
 from reelrank.llm.storage import written
 from reelrank.llm.text import GAP
 
@@ -17,6 +17,19 @@ def normalised(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), GAP, " ")
 
 
+def _prefix(text: Column, prefix_chars: int) -> Column:
+    """A hash of the normalised text's length and first characters."""
+    body = normalised(text)
+    return F.xxhash64(F.length(body), F.left(body, F.lit(prefix_chars)))
+
+
+def _repeated_prefixes(keys: DataFrame) -> DataFrame:
+    """The prefixes of ``keys(length, prefix)`` that several rows share."""
+    by_length = keys.groupBy("length").count().where("count > 1").select("length")
+    shared = keys.join(by_length, "length", "left_semi").groupBy("prefix").count().where("count > 1")
+    return written(shared.select("prefix"))
+
+
 def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
     """Find documents whose normalised texts are identical.
 
@@ -36,15 +49,7 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     body = body.withColumn("length", F.length("body"))
     body = body.withColumn("prefix", F.xxhash64("length", F.left("body", F.lit(prefix_chars))))
     keys = written(body.select("doc_id", "length", "prefix"))
-    by_length = keys.groupBy("length").count().where("count > 1").select("length")
-    by_prefix = (
-        keys.join(by_length, "length", "left_semi")
-        .groupBy("prefix")
-        .count()
-        .where("count > 1")
-        .select("prefix")
-    )
-    by_prefix = written(by_prefix)
+    by_prefix = _repeated_prefixes(keys)
     alone = keys.join(by_prefix, "prefix", "left_anti").select(
         "doc_id", F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
         F.lit(None).cast("string").alias("digest"),
@@ -56,10 +61,19 @@ def exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataF
     return full.join(groups, "digest").select("doc_id", "keep_id", "group_size", "digest").unionByName(alone)
 
 
-def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the documents whose text also has a smaller ``doc_id``.
+def drop_exact_duplicates(docs: DataFrame, prefix_chars: int = PREFIX_CHARS) -> DataFrame:
+    """``docs`` with one row of each normalised text, the one with the smallest ``doc_id``.
 
-    Rows that share a ``doc_id`` stay or go together; rows without one stay.
+    Repeated rows are copies too.  A row without a ``doc_id`` stays only where no
+    copy has one.  Rows whose length and prefix no other row shares don't move.
     """
-    dropped = exact_duplicates(docs).where("doc_id <> keep_id").select("doc_id").distinct()
-    return join_few(docs, dropped, "doc_id", "left_anti")
+    keyed = docs.withColumn("_prefix", _prefix(F.col("text"), prefix_chars))
+    keys = written(keyed.select(F.length(normalised(F.col("text"))).alias("length"), F.col("_prefix").alias("prefix")))
+    shared = _repeated_prefixes(keys).select(F.col("prefix").alias("_prefix"))
+    maybe, alone = split_few(keyed, shared, "_prefix")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*docs.columns))
+    kept = (
+        maybe.groupBy(F.sha2(normalised(F.col("text")), 256).alias("_digest"))
+        .agg(F.min_by(F.struct(*docs.columns), order).alias("_row")).select("_row.*")
+    )
+    return alone.select(docs.columns).unionByName(kept)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.graph import components
-from reelrank.llm.joins import join_few
+from reelrank.llm.joins import drop_found
 from reelrank.llm.storage import HashFilter, written
 from reelrank.llm.text import mix, shingle_sets
 
@@ -215,5 +215,4 @@ def drop_near_duplicates(docs: DataFrame) -> DataFrame:
 
     Equal sets of shingles are a group too.  Documents without words all stay.
     """
-    dropped = jaccard_components(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return join_few(docs, dropped, "doc_id", "left_anti")
+    return drop_found(docs, lambda texts: jaccard_components(texts).where("doc_id <> component_id"))

@@ -256,5 +256,10 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD)
     """``docs`` without the documents that score ``threshold`` or more, learned from ``labels(doc_id, toxic)``."""
     labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     training = join_few(docs.select("doc_id", "text"), labels, "doc_id", "left")
-    toxic = score_toxicity(docs, fit_toxicity(training)).where(F.col("score") >= threshold)
-    return join_few(docs, toxic.select("doc_id").distinct(), "doc_id", "left_anti")
+    known = docs.sparkSession.sparkContext.broadcast(fit_toxicity(training))
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(known.value.score(known.value.features(batch["text"])[1]) < threshold))
+
+    return docs.mapInArrow(kept, docs.schema)
