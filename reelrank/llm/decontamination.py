@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a question with other
 figures keeps its template.  Windows of templates are joined by hash.  Where
 they meet, the replaced values must correspond: one value of the benchmark item
-may stand for one value of the document only.
+may stand for one value of the document only.  Windows that hold the item's own
+values count in any case.
 """
 
 from __future__ import annotations
@@ -105,7 +106,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     ``doc_id``, ``item_id``, ``coverage`` and ``same_values`` (whether all
     replaced values are the item's own).
 
-    Placements whose values don't correspond one to one don't count.  Items of
+    Where one value of the item stands for several of the document, windows that
+    hold that value only count if all their values are the item's own.  Items of
     fewer than ``WINDOW`` words, null and empty texts have no windows and match
     nothing.  Repeated rows give one row.  A filter of fixed size goes to all
     tasks and only lets through windows that the benchmark may have; the join
@@ -129,13 +131,17 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     )
     pairs = met.select("id", "item_id", "shift", F.explode("pairs").alias("pair"))
     pairs = pairs.select("id", "item_id", "shift", F.col("pair.theirs").alias("theirs"), F.col("pair.ours").alias("ours")).distinct()
-    values = pairs.groupBy("id", "item_id", "shift").agg(
-        (F.count("*") == F.countDistinct("theirs")).alias("corresponds"),
-        F.bool_and(F.col("theirs") == F.col("ours")).alias("same"),
+    values = (
+        pairs.groupBy("id", "item_id", "shift", "theirs")
+        .agg(F.count("*").alias("stands_for"), F.bool_and(F.col("theirs") == F.col("ours")).alias("same"))
+        .groupBy("id", "item_id", "shift")
+        .agg(F.collect_list(F.when(F.col("stands_for") > 1, F.col("theirs"))).alias("conflicting"), F.bool_and("same").alias("same"))
     )
+    verbatim = F.forall("pairs", lambda p: p["theirs"] == p["ours"])
+    conflicts = F.exists("pairs", lambda p: F.array_contains("conflicting", p["theirs"]))
     return (
         met.join(values, ["id", "item_id", "shift"], "left")
-        .where(F.coalesce("corresponds", F.lit(True)))
+        .where(verbatim | ~conflicts)
         .groupBy("id", "item_id")
         .agg(F.countDistinct("item_place").alias("matched"), F.bool_and(F.coalesce("same", F.lit(True))).alias("same_values"))
         .join(total, "item_id")

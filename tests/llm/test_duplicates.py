@@ -105,6 +105,19 @@ def test_leaks_with_other_numbers_and_names(spark):
     assert {r["doc_id"] for r in drop_contaminated(frame(spark, texts), benchmark).collect()} == {3, 4, 5, 6}
 
 
+def test_leak_with_one_of_two_equal_values_edited(spark):
+    item = (
+        "a farmer keeps 12 goats and sells them at the market in the old town before noon while the neighbour "
+        "next door looks after the sheep and the cows until the evening and then gets 12 eggs"
+    )
+    edited = item.replace("12 eggs", "99 eggs")
+    other = item.replace("12 goats", "45 goats").replace("12 eggs", "99 eggs")
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = {r["doc_id"]: r for r in contaminated(frame(spark, [item, edited, other]), benchmark).collect()}
+    assert {k: r["same_values"] for k, r in got.items()} == {1: True, 2: False, 3: False}
+    assert got[1]["coverage"] == 1 and got[3]["coverage"] < got[2]["coverage"] < 1
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).where("false")
     benchmark = spark.createDataFrame([], "item_id long, text string")
