@@ -31,7 +31,6 @@ INSULTS = (
 LEXICONS = 6
 #: Documents that train the classifier at most, spread by hash.
 TRAINING_DOCUMENTS = 20_000
-LEXICON_WORDS = 4_096
 THRESHOLD = 0.7
 _EDGES = np.zeros(256, dtype=bool)
 _EDGES[[ord(c) for c in ".,;:!?\"'()[]*#$%&|-"]] = True
@@ -182,6 +181,8 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
     Three quarters of the documents, by a hash of ``doc_id``, give the word
     counts and the last quarter gives the votes.  The classifier sees at most
     about ``TRAINING_DOCUMENTS`` of that quarter, again by hash.  Without any labelled document only the list of insults votes.
+
+    Every word that marks toxic documents is in a lexicon.  Tasks hold the lexicons, 16 bytes for each word.
     """
     rows = training.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     # A document that chose the words would look surer than new ones do, so others train the rest.
@@ -195,7 +196,7 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
     toxic = rows.where(mining).where("toxic = 1").count()
     # Words that mark toxic documents: most of their documents are toxic, and there are enough to tell.
     strength = F.col("toxic") / (F.col("documents") + 2)
-    top = counts.where(strength > 0.5).orderBy(F.desc("toxic"), "word").limit(LEXICON_WORDS).toPandas()
+    top = counts.where(strength > 0.5).select("word", "toxic").toPandas()
     listed = _hash_of(INSULTS)
     mined = np.setdiff1d(top["word"].to_numpy(np.int64).view(np.uint64), listed)
     words = np.concatenate([mined, np.unique(listed)])

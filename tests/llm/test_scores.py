@@ -16,7 +16,7 @@ from reelrank.llm.lm_scoring import score_texts
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.personal_data import KINDS, fixed_spans, luhn, personal_data
 from reelrank.llm.quality import fit_quality, score_quality
-from reelrank.llm.toxicity import fit_toxicity, score_toxicity
+from reelrank.llm.toxicity import _hash_of, fit_toxicity, score_toxicity
 
 PLAIN = "the river runs past old stone houses while people talk about bread weather music and long roads home".split()
 
@@ -88,6 +88,16 @@ def test_toxicity_of_unseen_texts(spark):
     assert got[900] < 0.5 and got[901] < 0.5
 
 
+def test_every_toxic_word_is_in_a_lexicon(spark):
+    # Invented texts; the marker words are made up, and each stands in twenty toxic documents.
+    rng = random.Random(14)
+    markers = [f"zorb{i}" for i in range(6000)]
+    rows = [(i, prose(rng, 30), 0) for i in range(800)]
+    rows += [(1000 + i, " ".join(markers[i % 100 :: 100]), 1) for i in range(2000)]
+    model = fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert np.isin(_hash_of(markers), model.words).all()
+
+
 def test_quality_orders_grades(spark):
     rng = random.Random(6)
     rows = []
