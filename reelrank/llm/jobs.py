@@ -15,7 +15,13 @@ from reelrank.llm.lm_scoring import score_texts
 from reelrank.llm.mixing import mix_sources
 from reelrank.llm.personal_data import KINDS, personal_data
 from reelrank.llm.quality import fit_quality, score_quality
+from reelrank.llm.sharding import byte_size, shard_documents
+from reelrank.llm.token_alignment import align_tokens
 from reelrank.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from reelrank.llm.whitening import whiten
+
+SHARDS = 40
+COMPONENTS = 4
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -108,3 +114,25 @@ def score_language_model(spark: SparkSession, folder: str) -> DataFrame:
     return scores.select(
         "doc_id", held.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"
     )
+
+
+def align_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """Count for each document how the tokens of two tokenizers overlap, with a digest of their groups."""
+    aligned = align_tokens(_table(spark, folder, "documents"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every embedding its coordinates on the four main components, scaled to variance 1."""
+    whitened = whiten(_table(spark, folder, "embeddings"), COMPONENTS)
+    return whitened.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def place_in_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its place in 40 shards of equal bytes, with the checksum of its text."""
+    text = F.coalesce(F.col("text"), F.lit(""))
+    return shard_documents(_table(spark, folder, "documents"), SHARDS).select(
+        "doc_id", byte_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
