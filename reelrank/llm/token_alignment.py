@@ -33,8 +33,8 @@ CUT = re.compile(r"(?<=\S)(?= )")
 CROSSES = re.compile(r"\S ")
 GAP_SPACE = re.compile(r"\s ")
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-RUN = 1 << 20
-KEPT_WORDS = 1 << 19
+RUN = 1 << 19
+KEPT_WORDS = 1 << 17
 KEPT_CHARS = 1 << 26
 FREQUENT_PAIRS = 1 << 19
 B_BITS = 24
