@@ -131,8 +131,10 @@ def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def place_in_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its place in 40 shards of equal bytes, with the checksum of its text."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return shard_documents(_table(spark, folder, "documents"), SHARDS).select(
-        "doc_id", byte_size(F.col("text")).alias("size"), F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"),
-        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    docs = _table(spark, folder, "documents").select("doc_id", "text").withColumns({
+        "size": byte_size(F.col("text")),
+        "text_crc32": F.crc32(F.coalesce(F.col("text"), F.lit(""))),
+    })
+    return shard_documents(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )
