@@ -17,7 +17,7 @@ from reelrank.llm.personal_data import KINDS, personal_data
 from reelrank.llm.quality import fit_quality, score_quality
 from reelrank.llm.sharding import byte_size, shard_documents
 from reelrank.llm.token_alignment import align_tokens
-from reelrank.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from reelrank.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity, with_labels
 from reelrank.llm.whitening import whiten
 
 SHARDS = 40
@@ -101,7 +101,7 @@ def rate_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document's toxicity, learned from the labels of two thirds of the documents."""
     docs, held = _table(spark, folder, "documents"), _fold(3, 1)
     labels = _table(spark, folder, "labels").select("doc_id", "toxic").where(~held)
-    model = fit_toxicity(join_few(docs.where(~held).select("doc_id", "text"), labels, "doc_id", "left"))
+    model = fit_toxicity(with_labels(docs.where(~held).select("doc_id", "text"), labels))
     return score_toxicity(docs, model).select(
         "doc_id", held.alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
     )

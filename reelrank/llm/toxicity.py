@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.joins import join_few
 from reelrank.llm.storage import written
 from reelrank.llm.text import LOWER, blocks, word_hashes, word_spans
 
@@ -31,6 +30,8 @@ INSULTS = (
 LEXICONS = 6
 #: Documents that train the classifier at most, spread by hash.
 TRAINING_DOCUMENTS = 20_000
+#: Labelled documents that the lexicons and the label model see at most, spread by hash.
+LABELLED_DOCUMENTS = 1 << 18
 THRESHOLD = 0.7
 _EDGES = np.zeros(256, dtype=bool)
 _EDGES[[ord(c) for c in ".,;:!?\"'()[]*#$%&|-"]] = True
@@ -86,6 +87,18 @@ class LabelModel:
         """Probability of the toxic class for rows of 0/1 ``votes``."""
         return 1 / (1 + np.exp(-np.clip(self.odds(votes) * self.scale[0] + self.scale[1], -40, 40)))
 
+    def with_label(self, votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        """The posterior where a known label (0 or 1, else -1) is one more voter, as reliable as the others find it."""
+        belief, known = self.posterior(votes), labels >= 0
+        label, other = labels[known], belief[known]
+        for _ in range(10):
+            yes = np.array([((1 - other) @ label + 0.5) / ((1 - other).sum() + 1), (other @ label + 0.5) / (other.sum() + 1)])
+            ratio = np.where(label == 1, yes[1] / yes[0], (1 - yes[1]) / (1 - yes[0]))
+            odds = belief[known] / np.maximum(1 - belief[known], 1e-12) * ratio
+            other = odds / (1 + odds)
+        belief[known] = other
+        return belief
+
 
 def fit_label_model(votes: np.ndarray, labels: np.ndarray, counts: np.ndarray, rounds: int = 50) -> LabelModel:
     """Fit by expectation maximisation on distinct vote patterns.
@@ -175,6 +188,18 @@ def _logistic(
     return w
 
 
+def with_labels(docs: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """``docs`` with ``toxic`` from ``labels(doc_id, toxic)``, null for documents without a label.
+
+    Of more than ``most`` labels about that many are used, chosen by a hash of
+    ``doc_id``.  They are small enough to go to every task, so no text moves.
+    """
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    share = min(1.0, most / max(labels.count(), 1))
+    used = labels.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) < int(share * (1 << 30)))
+    return docs.drop("toxic").join(F.broadcast(used), "doc_id", "left")
+
+
 def fit_toxicity(training: DataFrame) -> ToxicityModel:
     """Fit on ``training(doc_id, text, toxic)``; ``toxic`` is 0, 1 or null.
 
@@ -182,7 +207,8 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
     counts and the last quarter gives the votes.  The classifier sees at most
     about ``TRAINING_DOCUMENTS`` of that quarter, again by hash.  Without any labelled document only the list of insults votes.
 
-    Every word that marks toxic documents is in a lexicon.  Tasks hold the lexicons, 16 bytes for each word.
+    Every word that marks toxic documents is in a lexicon.  Tasks hold the lexicons,
+    16 bytes for each word; ``with_labels`` bounds the documents that they come from.
     """
     rows = training.select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
     # A document that chose the words would look surer than new ones do, so others train the rest.
@@ -228,9 +254,7 @@ def fit_toxicity(training: DataFrame) -> ToxicityModel:
     sample = seen.where(chosen).orderBy(F.xxhash64("doc_id"), "doc_id").select("votes", "toxic", "numeric").toPandas()
     if not len(sample):
         sample = seen.limit(1000).select("votes", "toxic", "numeric").toPandas()
-    belief = labeller.posterior(unpack(sample["votes"]))
-    known = sample["toxic"].notna().to_numpy()
-    belief[known] = 0.1 * belief[known] + 0.9 * sample["toxic"].to_numpy(float)[known]
+    belief = labeller.with_label(unpack(sample["votes"]), sample["toxic"].fillna(-1).to_numpy(int))
     # A posterior near one half says little, so it weighs little.
     model.weights = _logistic(np.stack(sample["numeric"].to_list()), belief > 0.5, np.abs(2 * belief - 1) + 1e-3)
     return model
@@ -255,8 +279,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` without the documents that score ``threshold`` or more, learned from ``labels(doc_id, toxic)``."""
-    labels = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    training = join_few(docs.select("doc_id", "text"), labels, "doc_id", "left")
+    training = with_labels(docs.select("doc_id", "text"), labels)
     known = docs.sparkSession.sparkContext.broadcast(fit_toxicity(training))
 
     def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
