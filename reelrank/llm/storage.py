@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from weakref import WeakKeyDictionary
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.plans.storage import hadoop_path
 from reelrank.session import storage_root
 
+#: Where the tables of this process lie that ``written`` made and that are still in use.
+_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def written(frame: DataFrame) -> DataFrame:
     """Write ``frame`` as Parquet under the session's shared folder and read it back.
@@ -20,7 +25,17 @@ def written(frame: DataFrame) -> DataFrame:
     spark = frame.sparkSession
     path = f"{storage_root(spark)}/llm/{uuid.uuid4().hex}"
     frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    table = spark.read.schema(frame.schema).parquet(path)
+    _paths[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a table that ``written`` made, after its last use.  Other frames are left alone."""
+    path = _paths.pop(table, None)
+    if path:
+        folder, files = hadoop_path(table.sparkSession, path)
+        files.delete(folder, True)
 
 
 class HashFilter:
