@@ -25,7 +25,7 @@ def strip_line(line: Column, leading: str, trailing: str) -> Column:
 
     Both arguments are regex character-class bodies, for example ``" \\t"``.
     """
-    return F.regexp_replace(line, f"^[{leading}]+|[{trailing}]+$", "")
+    return F.regexp_replace(line, f"^[{leading}]+|[{trailing}]+\\z", "")
 
 
 def split_fixed(text: Column, n: int) -> list[Column]:

@@ -192,14 +192,17 @@ def repair_cold_start(flagged: DataFrame) -> DataFrame:
     )
 
 
-def holdout_level(df: DataFrame, salt: str, seed: int = SEED) -> DataFrame:
+def holdout_level(
+    df: DataFrame, salt: str, seed: int = SEED, persist: Callable[[DataFrame], DataFrame] = lambda df: df
+) -> DataFrame:
     """One level of the split: stratified hold-out then cold-start repair.
 
     Adds ``stratum``, ``drawn`` (picked before repair), ``is_holdout`` (final),
-    ``moved`` and ``moved_reason``.
+    ``moved`` and ``moved_reason``.  The repair reads the flagged rows several
+    times, so ``persist`` should write them.
     """
     flagged = stratified_holdout(df, salt=salt, seed=seed).withColumn("drawn", F.col("is_holdout"))
-    return repair_cold_start(flagged)
+    return repair_cold_start(persist(flagged))
 
 
 def three_way_split(
@@ -223,7 +226,7 @@ def three_way_split(
     persist = persist or (lambda df, name: df)
     base = enriched.columns
     outer = persist(
-        holdout_level(enriched, OUTER_SALT, seed).select(
+        holdout_level(enriched, OUTER_SALT, seed, lambda df: persist(df, "split_outer_drawn")).select(
             *base,
             F.col("stratum").alias("outer_stratum"),
             F.col("drawn").alias("outer_drawn"),
@@ -235,7 +238,7 @@ def three_way_split(
     )
     outer_cols = ["outer_stratum", "outer_drawn", "outer_moved", "outer_reason"]
     dev = outer.where(~F.col("is_validation")).drop("is_validation")
-    inner = holdout_level(dev, INNER_SALT, seed).select(
+    inner = holdout_level(dev, INNER_SALT, seed, lambda df: persist(df, "split_inner_drawn")).select(
         *base,
         *outer_cols,
         F.col("stratum").alias("inner_stratum"),

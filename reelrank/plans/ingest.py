@@ -196,8 +196,8 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
 
     The merged ratings and merged catalog are written as tables; the catalog
     keeps the main catalog's row for an id found in both.  A ledger lists the
-    archives merged so far, readable or not.  A later run unpacks only archives
-    that aren't on it.
+    archives met so far, readable or not.  A later run unpacks only archives
+    that aren't on it as readable, so one that came damaged is merged when it is sent again.
     """
     p = project_for(spark, folder)
 
@@ -205,7 +205,7 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
         archives = p.raw("archives")
         listed = ["archive_id", "file_name", "received_at"]
         if previous:
-            archives = archives.join(previous("ledger"), ["archive_id", "file_name"], "left_anti")
+            archives = archives.join(previous("ledger").where("readable"), ["archive_id", "file_name"], "left_anti")
             unpacked = p.stored("archives/unpacked_new", lambda: archive_src.unpack_archives(archives))
         else:
             unpacked = unpacked_archives(p)
@@ -216,7 +216,7 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
         if previous:
             ratings = ratings.unionByName(previous("ratings"))
             movies = movies.unionByName(previous("archive_movies"))
-            ledger = ledger.unionByName(previous("ledger"))
+            ledger = ledger.unionByName(previous("ledger").join(ledger, ["archive_id", "file_name"], "left_anti"))
         latest = p.stored("archives/movies_so_far", lambda: archive_src.latest_archive_movies(movies))
         new_movies = latest.select("movie_id", "title", "genres").join(
             p.catalog().select("movie_id"), "movie_id", "left_anti"

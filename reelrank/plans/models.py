@@ -22,6 +22,7 @@ from reelrank.operators import bias as bias_ops
 from reelrank.operators import metrics
 from reelrank.operators import tuning as tuning_ops
 from reelrank.operators.common import global_row_number
+from reelrank.operators.top_scores import first_unrated
 from reelrank.plans.project import Project, input_signature, project_for
 from reelrank.plans.storage import VersionedTable
 
@@ -37,7 +38,6 @@ TEST_LABELS = [
 VALIDATION_LABELS = ["Lineal mov+us", "Linear mov+us+gen", "REg mov+us", "REg mov+us+gen"]
 MAX_REFINE_ROUNDS = 20
 REFINE_STEPS = 40
-RANK_SALTS = 64
 
 
 # -- effects on train ------------------------------------------------------------------
@@ -72,15 +72,17 @@ def genre_effects(spark: SparkSession, folder: str) -> DataFrame:
     return t.select("genres", "n", F.col("effect").alias("b_g"))
 
 
-def item_effects_reg(spark: SparkSession, folder: str, lam: float = 0.0) -> DataFrame:
-    """Regularized movie effects ``sum(r - mu) / (n + lam)``."""
-    t = _effect(project_for(spark, folder), "reg", "movie", lam3=lam)
+def item_effects_reg(spark: SparkSession, folder: str, lam: float | None = None) -> DataFrame:
+    """Regularized movie effects ``sum(r - mu) / (n + lam)``; ``lam`` defaults to the chosen lambda3."""
+    p = project_for(spark, folder)
+    t = _effect(p, "reg", "movie", lam3=p.lambda3() if lam is None else lam)
     return t.select("movie_id", "n", F.col("effect").alias("b_i"))
 
 
-def user_effects_reg(spark: SparkSession, folder: str, lam: float = 0.0) -> DataFrame:
-    """Regularized user effects on the residual of regularized movie effects."""
-    t = _effect(project_for(spark, folder), "reg", "user", lam3=lam)
+def user_effects_reg(spark: SparkSession, folder: str, lam: float | None = None) -> DataFrame:
+    """Regularized user effects on the residual of movie effects at the same ``lam``, lambda3 by default."""
+    p = project_for(spark, folder)
+    t = _effect(p, "reg", "user", lam3=p.lambda3() if lam is None else lam)
     return t.select("user_id", "n", F.col("effect").alias("b_u"))
 
 
@@ -494,9 +496,6 @@ def recommend_by_bias(spark: SparkSession, folder: str) -> DataFrame:
     ``r`` being the user's rating count.  The job therefore pairs each user
     with only those leading ranks (``10 * users + ratings`` pairs in total, not
     users times movies), drops the rated pairs and keeps the first ten.
-
-    All users need the leading ranks, so each rank is spread over ``RANK_SALTS``
-    keys by user, and the movie order is repeated once for each.
     """
     p = project_for(spark, folder)
     model = final_model(p)
@@ -517,28 +516,6 @@ def recommend_by_bias(spark: SparkSession, folder: str) -> DataFrame:
     )
     rated = p.current().select("user_id", "movie_id")
     users = model.effects["user"].select("user_id", F.col("effect").alias("b_u"))
-    reach = rated.groupBy("user_id").agg(F.count(F.lit(1)).alias("r"))
-    candidates = (
-        users.join(reach, "user_id", "left")
-        .select(
-            "user_id",
-            "b_u",
-            F.explode(F.sequence(F.lit(1), F.lit(TOP_K) + F.coalesce(F.col("r"), F.lit(0)).cast("int"))).alias(
-                "order_rank"
-            ),
-        )
-        .withColumn("salt", F.pmod(F.xxhash64("user_id"), F.lit(RANK_SALTS)))
-        .join(ranked.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(RANK_SALTS - 1)))), ["order_rank", "salt"])
-        .join(rated, ["user_id", "movie_id"], "left_anti")
-    )
-    per_user = Window.partitionBy("user_id").orderBy("order_rank")
-    return (
-        candidates.withColumn("rank", F.row_number().over(per_user))
-        .where(F.col("rank") <= TOP_K)
-        .select(
-            "user_id",
-            F.col("rank").cast("int").alias("rank"),
-            "movie_id",
-            (F.lit(float(model.mu)) + F.col("b_u") + F.col("s")).alias("prediction"),
-        )
+    return first_unrated(ranked, users, rated, TOP_K).select(
+        "user_id", "rank", "movie_id", (F.lit(float(model.mu)) + F.col("b_u") + F.col("s")).alias("prediction")
     )

@@ -184,8 +184,8 @@ def stream_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Unpack archives as they arrive and append their valid ratings, each archive once.
 
-    Per batch: archives already in the ledger of processed ids are skipped (a
-    re-delivered archive adds nothing), the rest are unpacked once; valid
+    Per batch: archives that the ledger lists as readable are skipped (a
+    re-delivered archive adds nothing), the rest are unpacked once, also those that came damaged before; valid
     rating lines are appended, invalid ones quarantined and unreadable
     archives recorded, each to the batch's own folder.
     """
@@ -201,9 +201,9 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
         seen = spark.read.parquet(ledger_path).where(F.col("batch_id") < batch_id) if path_exists(
             spark, ledger_path
         ) else None
-        fresh = batch.dropDuplicates(["archive_id"])
+        fresh = batch.dropDuplicates(["archive_id", "content"])
         if seen is not None:
-            fresh = fresh.join(seen.select("archive_id"), "archive_id", "left_anti")
+            fresh = fresh.join(seen.where("readable").select("archive_id"), "archive_id", "left_anti")
         unpacked = archive_src.unpack_archives(fresh).cache()
         status = archive_src.archive_status(unpacked)
         status.write.mode("overwrite").parquet(f"{ledger_path}/batch_id={batch_id}")
@@ -226,7 +226,7 @@ def stream_unreadable_archives(spark: SparkSession, folder: str) -> DataFrame:
     ledger = read_batches(
         spark, f"{_stream_dir(p, 'archive_ingest')}/ledger", "archive_id bigint, readable boolean, has_movies boolean"
     )
-    return ledger.where(~F.col("readable")).select("archive_id")
+    return ledger.groupBy("archive_id").agg(F.max("readable").alias("readable")).where("not readable").select("archive_id")
 
 
 # -- running tallies -----------------------------------------------------------------------

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime
 import io
 import zipfile
 
 import pytest
 
-from reelrank.plans import ingest
+from reelrank.plans import ingest, models
 from reelrank.plans.project import project_for
 from reelrank.sources.archives import unpack_archives
 from reelrank.streaming import jobs as streams
@@ -55,3 +56,36 @@ def test_line_breaks_inside_fields_are_rejected(spark, tmp_path):
     assert [r["movie_id"] for r in ingest.load_movie_catalog(spark, str(tmp_path)).collect()] == [13]
     assert [r["line_no"] for r in ingest.catalog_rejects(spark, str(tmp_path)).collect()] == [1]
     assert [r["line_no"] for r in ingest.quarantine_rating_lines(spark, str(tmp_path)).collect()] == [1]
+
+
+def test_damaged_archive_is_merged_when_sent_again(spark, tmp_path):
+    # One invented delivery, first cut short and then whole.
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w") as z:
+        z.writestr("drop-7/ratings.dat", "5::1::4::1000000000\n")
+    spark.createDataFrame([(1, 1, 3.0, 900000000)], RATINGS).write.parquet(f"{tmp_path}/ratings.parquet")
+    spark.createDataFrame([(1, "1::A (2000)::Drama")], "line_no long, line string").write.parquet(f"{tmp_path}/movie_lines.parquet")
+    for content, pairs in ((buffer.getvalue()[:40], 1), (buffer.getvalue(), 2)):
+        row = [(7, "drop-0000000007.zip", datetime.datetime(2002, 1, 1), content)]
+        archives = spark.createDataFrame(row, "archive_id long, file_name string, received_at timestamp, content binary")
+        archives.write.mode("append").parquet(f"{tmp_path}/archives.parquet")
+        assert ingest.merge_archive_drops(spark, str(tmp_path)).count() == pairs
+        assert streams.stream_archive_ingest(spark, str(tmp_path)).count() == pairs - 1
+        assert streams.stream_unreadable_archives(spark, str(tmp_path)).count() == 2 - pairs
+
+
+def test_line_break_characters_of_a_field_stay(spark, tmp_path):
+    lines = [(1, "12::A (2000)::Drama \u0085"), (2, "13::B (2001)::Drama \r")]
+    spark.createDataFrame(lines, "line_no long, line string").write.parquet(f"{tmp_path}/movie_lines.parquet")
+    got = {r["movie_id"]: r["genres"] for r in ingest.load_movie_catalog(spark, str(tmp_path)).collect()}
+    assert got == {12: "Drama \u0085", 13: "Drama"}
+
+
+def test_regularized_effects_use_the_chosen_lambda(spark, sf0001):
+    lam = project_for(spark, sf0001).lambda3()
+    for job in (models.item_effects_reg, models.user_effects_reg):
+        assert job(spark, sf0001).exceptAll(job(spark, sf0001, lam)).isEmpty()
+    plain = {r["movie_id"]: (r["n"], r["b_i"]) for r in models.item_effects(spark, sf0001).collect()}
+    for r in models.item_effects_reg(spark, sf0001, 4.0).collect():
+        n, effect = plain[r["movie_id"]]
+        assert r["b_i"] == pytest.approx(effect * n / (n + 4.0))
