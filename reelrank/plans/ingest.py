@@ -196,16 +196,20 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
 
     The merged ratings and merged catalog are written as tables; the catalog
     keeps the main catalog's row for an id found in both.  A ledger lists the
-    archives met so far, readable or not.  A later run unpacks only archives
-    that aren't on it as readable, so one that came damaged is merged when it is sent again.
+    archives met so far, readable or not, with a digest of their bytes.  A later run
+    unpacks only new archives, and one that came damaged once it is sent again with other bytes.
     """
     p = project_for(spark, folder)
 
     def build(previous) -> dict[str, DataFrame]:
-        archives = p.raw("archives")
-        listed = ["archive_id", "file_name", "received_at"]
+        archives = p.raw("archives").withColumn("digest", F.md5("content"))
+        listed = ["archive_id", "file_name", "received_at", "digest"]
         if previous:
-            archives = archives.join(previous("ledger").where("readable"), ["archive_id", "file_name"], "left_anti")
+            key = ["archive_id", "file_name"]
+            known = previous("ledger")
+            archives = archives.join(known.where("readable"), key, "left_anti")
+            if "digest" in known.columns:  # ledgers of earlier versions have none
+                archives = archives.join(known, [*key, "digest"], "left_anti")
             unpacked = p.stored("archives/unpacked_new", lambda: archive_src.unpack_archives(archives))
         else:
             unpacked = unpacked_archives(p)
@@ -216,7 +220,7 @@ def merge_archive_drops(spark: SparkSession, folder: str) -> DataFrame:
         if previous:
             ratings = ratings.unionByName(previous("ratings"))
             movies = movies.unionByName(previous("archive_movies"))
-            ledger = ledger.unionByName(previous("ledger").join(ledger, ["archive_id", "file_name"], "left_anti"))
+            ledger = ledger.unionByName(known.join(ledger, key, "left_anti"), allowMissingColumns=True)
         latest = p.stored("archives/movies_so_far", lambda: archive_src.latest_archive_movies(movies))
         new_movies = latest.select("movie_id", "title", "genres").join(
             p.catalog().select("movie_id"), "movie_id", "left_anti"
