@@ -45,8 +45,9 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
         older[k:] = gear[:-k] << np.uint32(k)
         gear = gear + older
     after = _smallest(gear, REACH)
-    before = _smallest(gear[::-1], REACH)[::-1]
-    cuts = np.flatnonzero((gear == after) & (gear == before)) + 1
+    # Of equal smallest hashes only the first ends a chunk, so a run of one character stays whole.
+    before = np.append(np.uint32(2**32 - 1), _smallest(gear[::-1], REACH - 1)[::-1][:-1])
+    cuts = np.flatnonzero((gear == after) & (gear < before)) + 1
     return cuts if len(cuts) and cuts[-1] == len(data) else np.append(cuts, len(data))
 
 

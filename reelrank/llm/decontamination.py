@@ -4,7 +4,8 @@ Numbers, names and units become typed placeholders, so a question with other
 figures keeps its template.  Windows of templates are joined by hash.  Where
 they meet, the replaced values must correspond: one value of the benchmark item
 may stand for one value of the document only.  Windows that hold the item's own
-values count in any case.
+values count in any case.  A window of placeholders only, as in a table of
+numbers, says nothing about its text and must hold the item's own values.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from reelrank.llm.storage import HashFilter, written
 from reelrank.llm.text import blocks, windows, word_hashes, word_spans
 
 WINDOW = 8
+SHORTEST = 5
 COVERED = 0.5
 #: Common units of measure and currency.
 UNITS = (
@@ -74,26 +76,37 @@ def _hashes(words: list[str]) -> np.ndarray:
 _UNIT_HASHES = _hashes(UNITS)
 
 
-def _windowed(column: pa.Array, known: HashFilter | None) -> Iterator[tuple[np.ndarray, ...]]:
-    """Text, place, hash and replaced values of each window; with ``known``, of those that it may hold."""
+def _windowed(column: pa.Array, sizes: list[int], known: HashFilter | None) -> Iterator[tuple]:
+    """Text, place, hash, replaced values and size of each window.
+
+    With ``known``, these are the windows of all ``sizes`` that it may hold, else each
+    text's windows of ``WINDOW`` words, or the whole of a shorter text.
+    """
     for row, data, offsets in blocks(column):
         template, words, first = templates(data, offsets)
-        runs = windows(template, WINDOW)
         text = np.repeat(np.arange(len(offsets) - 1), np.diff(first))
-        whole = np.flatnonzero(text[: len(runs)] == text[WINDOW - 1 :]) if len(runs) else np.zeros(0, np.int64)
-        if known is not None and len(whole):
-            whole = whole[known.may_hold(runs[whole])]
         held = template != words
-        values = [words[a : a + WINDOW][held[a : a + WINDOW]].view(np.int64) for a in whole]
-        yield row + text[whole], whole - first[text[whole]], runs[whole].view(np.int64), values
-
-
-def _rows(batches: Iterator[pa.RecordBatch], known: HashFilter | None = None) -> Iterator[pa.RecordBatch]:
+        kept = np.append(0, np.cumsum(~held))
+        for size in sizes:
+            runs = windows(template, size)
+            if not len(runs):
+                continue
+            runs = np.where(kept[size:] > kept[:-size], runs, windows(words, size))
+            whole = np.flatnonzero(text[: len(runs)] == text[size - 1 :])
+            if known is None:
+                whole = whole[np.minimum(np.diff(first)[text[whole]], WINDOW) == size]
+            else:
+                whole = whole[known.may_hold(runs[whole])]
+            values = [words[a : a + size][held[a : a + size]].view(np.int64) for a in whole]
+            yield row + text[whole], whole - first[text[whole]], runs[whole].view(np.int64), values, np.full(len(whole), size)
+
+
+def _rows(batches: Iterator[pa.RecordBatch], sizes: list[int], known: HashFilter | None = None) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for text, place, code, values in _windowed(batch["text"], known):
+        for text, place, code, values, size in _windowed(batch["text"], sizes, known):
             yield pa.RecordBatch.from_arrays(
-                [batch["id"].take(pa.array(text)), pa.array(place), pa.array(code), pa.array(values, pa.list_(pa.int64()))],
-                ["id", "place", "code", "vals"],
+                [batch["id"].take(pa.array(text)), pa.array(place), pa.array(code), pa.array(values, pa.list_(pa.int64())), pa.array(size)],
+                ["id", "place", "code", "vals", "size"],
             )
 
 
@@ -107,18 +120,20 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, covered: float = COVERED
     replaced values are the item's own).
 
     Where one value of the item stands for several of the document, windows that
-    hold that value only count if all their values are the item's own.  Items of
-    fewer than ``WINDOW`` words, null and empty texts have no windows and match
-    nothing.  Repeated rows give one row.  A filter of fixed size goes to all
+    hold that value only count if all their values are the item's own.  An item of
+    fewer than ``WINDOW`` words is one window.  Items of fewer than ``SHORTEST`` words
+    occur in any text, so they match nothing, as null and empty texts.  Repeated rows give one row.  A filter of fixed size goes to all
     tasks and only lets through windows that the benchmark may have; the join
     then decides, so a large benchmark costs time but no matches.
     """
     spark = docs.sparkSession
     item_rows = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null").distinct()
-    items = written(item_rows.mapInArrow(_rows, "id long, place long, code long, vals array<long>"))
+    schema = "id long, place long, code long, vals array<long>, size long"
+    items = written(item_rows.mapInArrow(lambda b: _rows(b, list(range(SHORTEST, WINDOW + 1))), schema))
+    sizes = [r["size"] for r in items.select("size").distinct().collect()]
     known = spark.sparkContext.broadcast(HashFilter(items, "code"))
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), "text").where("id is not null")
-    found = written(texts.mapInArrow(lambda b: _rows(b, known.value), "id long, place long, code long, vals array<long>"))
+    found = written(texts.mapInArrow(lambda b: _rows(b, sizes, known.value), schema))
     item = items.select(
         F.col("id").alias("item_id"), F.col("place").alias("item_place"), "code", F.col("vals").alias("item_vals")
     )

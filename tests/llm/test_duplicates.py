@@ -6,9 +6,10 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
-from reelrank.llm.chunk_dedup import remove_repeats, repeated_spans
+from reelrank.llm.chunk_dedup import chunk_ends, remove_repeats, repeated_spans
 from reelrank.llm.decontamination import contaminated, drop_contaminated
 from reelrank.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from reelrank.llm.jaccard_join import drop_near_duplicates, jaccard_components
@@ -123,3 +124,22 @@ def test_empty_tables(spark):
     benchmark = spark.createDataFrame([], "item_id long, text string")
     for result in (jaccard_components(none), exact_duplicates(none), repeated_spans(none), contaminated(none, benchmark)):
         assert result.count() == 0
+
+
+def test_short_items_and_tables_of_numbers(spark):
+    table = " ".join(str(n) for n in range(100, 130))
+    items = [(1, "which rivers meet near Koblenz"), (2, "too short here"), (3, table)]
+    texts = [
+        "He asked which rivers meet near Koblenz and why", "too short here", "which rivers meet the sea",
+        " ".join(str(n) for n in range(500, 560)), "seen before: " + table, "which rivers meet near Passau",
+    ]
+    found = contaminated(frame(spark, texts), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(1, 1), (6, 1), (5, 3)}
+
+
+def test_a_run_of_one_character_is_few_chunks():
+    run = np.full(10_000, 97, np.uint8)
+    assert len(chunk_ends(run)) < 5
+    words = np.frombuffer(" ".join(sentence(random.Random(6), 3000)).encode(), np.uint8)
+    both = np.concatenate([words[:7000], run, words[7000:]])
+    assert len(chunk_ends(words)) - 5 < len(chunk_ends(both)) < len(chunk_ends(words)) + 5
