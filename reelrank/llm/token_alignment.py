@@ -212,19 +212,24 @@ def _sums(values: np.ndarray, first: np.ndarray) -> np.ndarray:
     return total[first[1:]] - total[first[:-1]]
 
 
-def _packed(ids: np.ndarray, first: np.ndarray) -> pa.Array:
-    """The ids ``first[i]`` to ``first[i + 1]`` as one binary value each, four bytes an id."""
-    offsets = pa.py_buffer((first * 4).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer(ids.astype(np.int32))])
+def _id_type(sizes: np.ndarray) -> np.dtype:
+    """The narrowest type for the ids of a vocabulary; stored ids are most of what tasks hold."""
+    return np.dtype(np.uint16 if len(sizes) <= 1 << 16 else np.int32)
 
 
-def _unpacked(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _packed(ids: np.ndarray, first: np.ndarray, kind: np.dtype) -> pa.Array:
+    """The ids ``first[i]`` to ``first[i + 1]`` as one binary value each."""
+    offsets = pa.py_buffer((first * kind.itemsize).astype(np.int32))
+    return pa.Array.from_buffers(pa.binary(), len(first) - 1, [None, offsets, pa.py_buffer(ids.astype(kind))])
+
+
+def _unpacked(column: pa.Array, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all rows, and where each row starts in them."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()
-    first = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // 4
-    ids = np.frombuffer(data, np.int32) if data is not None else np.zeros(0, np.int32)
-    return ids[first[0] : first[-1]], first - first[0]
+    first = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1] // kind.itemsize
+    ids = np.frombuffer(data, kind, first[-1]) if data is not None else np.zeros(0, kind)
+    return ids[first[0] :].astype(np.int32), first - first[0]
 
 
 def _encoded(files: tuple[bytes, bytes]):
@@ -250,9 +255,9 @@ def _encoded(files: tuple[bytes, bytes]):
             used = codes[np.repeat(good, np.diff(first))]
             ends = np.concatenate([[0], np.cumsum(np.diff(first) * good)])
             ids = []
-            for side in (words.a, words.b):
+            for side, sizes in ((words.a, tokenizers.a_sizes), (words.b, tokenizers.b_sizes)):
                 taken = side.take(used)
-                ids.append(_packed(taken.columns, taken.starts[ends]))
+                ids.append(_packed(taken.columns, taken.starts[ends], _id_type(sizes)))
             yield pa.RecordBatch.from_arrays([rows["doc_id"], *ids], ["doc_id", "a_ids", "b_ids"])
 
     return run
@@ -262,7 +267,8 @@ class Alignment:
     """The links and groups of a run of encoded texts."""
 
     def __init__(self, rows: pa.RecordBatch, a_sizes: np.ndarray, b_sizes: np.ndarray):
-        (self.a, self.first_a), (self.b, self.first_b) = _unpacked(rows["a_ids"]), _unpacked(rows["b_ids"])
+        self.a, self.first_a = _unpacked(rows["a_ids"], _id_type(a_sizes))
+        self.b, self.first_b = _unpacked(rows["b_ids"], _id_type(b_sizes))
         self.a_ends, self.b_ends = np.cumsum(a_sizes[self.a]), np.cumsum(b_sizes[self.b])
         before, self.shared = borders(self.a_ends, self.b_ends)
         of_a, of_b = overlaps(self.a_ends, self.b_ends, before)
