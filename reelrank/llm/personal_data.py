@@ -5,6 +5,10 @@ pattern.  These seeds then show which contexts announce an identifier.  Contexts
 and values form a graph; Spark scores contexts by the values they hold and
 values by their contexts, in turn.  Values that trusted contexts announce are
 added, though no fixed pattern fits them.
+
+Words with many digits are values in any context.  Other words and groups of
+digits are too many for that: they are values where their context also
+announces seeds, and identifiers only if they seldom stand anywhere else.
 """
 
 from __future__ import annotations
@@ -12,11 +16,13 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.storage import written
+from reelrank.llm.storage import HashFilter, written
+from reelrank.llm.text import blocks, windows, word_hashes, word_spans
 
 KINDS = ("email", "ip", "card", "phone")
 #: Each run of characters that can start a match is taken whole, so failed matches cost linear time.
@@ -29,11 +35,16 @@ PATTERNS = {
 ROUNDS = 3
 TRUSTED = 0.8
 LEAST_SEEDS = 3
+#: Words with as many digits are compared in all contexts.
 MIN_DIGITS = 5
+#: Share of a value's uses that must follow seed contexts, unless it has many digits.
+MOSTLY = 0.5
 _DIGITS = re.compile(r"[0-9]+")
 _GAP = re.compile(r"[\x20\x09-\x0D]")
 _TOKEN_END = re.compile(r"[\x20\x09-\x0D]|$")
 _LABEL = re.compile(r"^[^0-9=:]*[=:]")
+_NUMBER = re.compile(rb"[0-9]+(?:[\x20().-]{1,3}[0-9]+)+(?![^\x20\x09-\x0D.,;:!?\"')\]])")
+_OPENING, _CLOSING = b"\"'([{<", b"\"')]}>.,;:!?"
 
 
 def luhn(digits: str) -> bool:
@@ -64,8 +75,8 @@ def fixed_spans(text: str) -> list[tuple[int, int, str]]:
 
 
 def _context(text: str, start: int) -> str:
-    """The two words before ``start``, in lower case; they hold no digit."""
-    words = _GAP.split(text[max(0, start - 80) : start].lower().rstrip())
+    """The two words before ``start``, with A-Z in lower case; they hold no digit."""
+    words = _GAP.split(text[max(0, start - 80) : start].encode().lower().decode().rstrip())
     words = [w for w in words if w][-2:]
     return " ".join(words) if len(words) == 2 and not _DIGITS.search("".join(words)) else ""
 
@@ -110,6 +121,98 @@ def _mentioned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
+def _hashes(strings: pa.Array, words: int) -> np.ndarray:
+    """The hash of each string of exactly ``words`` words."""
+    found = []
+    for _, data, offsets in blocks(strings):
+        found.append(windows(word_hashes(data, *word_spans(data, offsets)[:2]), words)[::words])
+    return np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
+
+
+def _hashed(strings: DataFrame, words: int) -> DataFrame:
+    """``strings`` (one column) with the ``hash`` of each."""
+    name = strings.columns[0]
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([batch[name], pa.array(_hashes(batch[name], words))], [name, "hash"])
+
+    return strings.mapInArrow(hashed, f"{name} string, hash long")
+
+
+def _value(text: bytes, start: int, end: int, last: int) -> tuple[int, int]:
+    """The word from ``start`` to ``end`` without outer punctuation, or the group of digits that it begins."""
+    word = text[start:end]
+    start, end = start + len(word) - len(word.lstrip(_OPENING)), start + len(word.rstrip(_CLOSING))
+    number = _NUMBER.match(text, start, last)
+    return (start, number.end()) if number else (start, end)
+
+
+def followers(docs: DataFrame, contexts: DataFrame) -> DataFrame:
+    """What follows each of ``contexts(context)`` in ``docs``, where ``mentions`` lists nothing.
+
+    The columns are those of ``mentions``, with ``doc_id``.  A filter of fixed
+    size finds the places, and a join settles them.
+    """
+    known = docs.sparkSession.sparkContext.broadcast(HashFilter(_hashed(contexts, 2), "hash"))
+
+    def following(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, data, offsets in blocks(batch["text"]):
+                starts, ends, first = word_spans(data, offsets)
+                pairs = windows(word_hashes(data, starts, ends), 2)[:-1]
+                at = np.flatnonzero(known.value.may_hold(pairs)) + 2
+                owner = np.searchsorted(first, at, "right") - 1
+                inside = at - first[owner] >= 2
+                text = data.tobytes()
+                place = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])
+                rows, listed, spans = [], -1, []
+                for k, i in zip(at[inside].tolist(), owner[inside].tolist()):
+                    if i != listed:
+                        listed = i
+                        spans = np.array([m[:2] for m in mentions(text[offsets[i] : offsets[i + 1]].decode())]).reshape(-1, 2)
+                    a, b = _value(text, int(starts[k]), int(ends[k]), int(offsets[i + 1]))
+                    start, end = (int(place[x] - place[offsets[i]]) for x in (a, b))
+                    if a < b and not ((spans[:, 0] < end) & (start < spans[:, 1])).any():
+                        context = b" ".join(text[starts[j] : ends[j]].lower() for j in (k - 2, k - 1)).decode()
+                        rows.append((row + i, start, end, text[a:b].decode().lower(), context))
+                ids, a, b, values, before = list(zip(*rows)) or [[]] * 5
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        batch["doc_id"].take(pa.array(ids, pa.int64())), pa.array(a, pa.int64()), pa.array(b, pa.int64()),
+                        pa.nulls(len(rows), pa.string()), pa.array(values, pa.string()), pa.array(before, pa.string()),
+                    ],
+                    ["doc_id", "start", "end", "kind", "value", "context"],
+                )
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    schema = f"doc_id {kind}, start long, end long, kind string, value string, context string"
+    return docs.select("doc_id", "text").mapInArrow(following, schema).join(contexts, "context", "left_semi").select(
+        "doc_id", "start", "end", "kind", "value", "context"
+    )
+
+
+def common_values(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The single words among ``found(value)`` that mostly stand elsewhere in ``docs``: ``value``."""
+    values = found.where(~F.col("value").rlike(r"[\x20\x09-\x0D]")).groupBy("value").agg(F.count("*").alias("announced"))
+    values = written(values)
+    hashes = written(_hashed(values.select("value"), 1))
+    known = docs.sparkSession.sparkContext.broadcast(HashFilter(hashes, "hash"))
+
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, data, offsets in blocks(batch["text"], 1 << 22):
+                words = windows(word_hashes(data, *word_spans(data, offsets)[:2]), 1)
+                words, uses = np.unique(words[known.value.may_hold(words)].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(uses.astype(np.int64))], ["hash", "uses"])
+
+    uses = docs.select("text").mapInArrow(counted, "hash long, uses long").groupBy("hash").agg(F.sum("uses").alias("uses"))
+    return (
+        values.join(hashes, "value").join(uses, "hash")
+        .where(F.col("announced") < MOSTLY * F.col("uses")).select("value")
+    )
+
+
 def trusted_contexts(found: DataFrame, rounds: int = ROUNDS, trusted: float = TRUSTED) -> DataFrame:
     """Score the contexts of ``found(kind, value, context)``: ``context, kind, trust``.
 
@@ -147,8 +250,10 @@ def personal_data(docs: DataFrame) -> DataFrame:
     """List the personal data of ``docs(doc_id, text)``: ``doc_id, start, end, kind, learned``.
 
     ``start`` and ``end`` are characters, end exclusive.  ``learned`` marks
-    values that no fixed pattern matches but a trusted context announces,
-    wherever else they stand.  Null and empty texts have none, and neither have
+    values that no fixed pattern matches but a trusted context announces.
+    Those with ``MIN_DIGITS`` digits in a word count wherever else they stand,
+    the others only after a context that also announces ``LEAST_SEEDS`` values
+    which a pattern matches, and not if they are common words.  Null and empty texts have none, and neither have
     documents without a match.  Repeated rows list their spans again.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -156,10 +261,17 @@ def personal_data(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text")
         .mapInArrow(_mentioned, f"doc_id {kind}, start long, end long, kind string, value string, context string")
     )
-    contexts = trusted_contexts(found)
+    seeded = found.where("kind is not null and context <> ''").groupBy("context").agg(F.count_distinct("value").alias("seeds"))
+    seeded = written(seeded.where(F.col("seeds") >= LEAST_SEEDS).select("context"))
+    others = written(followers(docs, seeded))
+    found = found.unionByName(others)
+    contexts = written(trusted_contexts(found))
+    announced = written(others.join(contexts, "context", "left_semi"))
+    common = common_values(docs, announced)
     values = (
         found.where("kind is null").join(contexts.withColumnRenamed("kind", "announced"), "context")
         .groupBy("value").agg(F.max(F.struct("trust", "announced")).getField("announced").alias("announced"))
+        .join(common, "value", "left_anti")
     )
     learned = found.where("kind is null").join(values, "value").select(
         "doc_id", "start", "end", F.col("announced").alias("kind"), F.lit(True).alias("learned")

@@ -166,3 +166,18 @@ def test_contexts_find_new_identifiers(spark):
     learned = {(r["doc_id"], texts[r["doc_id"]][r["start"] : r["end"]], r["kind"]) for r in rows if r["learned"]}
     assert (12, "555-0199-77", "phone") in learned and not any(i == 13 for i, _, _ in learned)
     assert sum(not r["learned"] for r in rows) == len(seeds)
+
+
+def test_contexts_find_identifiers_of_any_form(spark):
+    # Names, addresses and numbers are invented.
+    seeds = [f"Please reach me at jo{i}@example.com today" for i in range(32)]
+    seeds += [f"then ring us on +1 555 0{i} 41{i} today" for i in range(10, 42)]
+    new = ["é reach me at jane(at)example.com, or not", "ring us on 020 7946 0958.", "reach me at home", "it has 020 7946 0958 parts"]
+    texts = [*seeds, *new, "we are at home", "back home again", "home 12 and 7", None, ""]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = personal_data(docs).collect()
+    learned = {(texts[r["doc_id"]][r["start"] : r["end"]], r["kind"]) for r in rows if r["learned"]}
+    assert learned == {("jane(at)example.com", "email"), ("020 7946 0958", "phone")}
+    assert {r["doc_id"] for r in rows if r["learned"]} == {64, 65}
+    assert sum(not r["learned"] for r in rows) == len(seeds)
+    assert personal_data(docs.limit(0)).count() == 0
