@@ -7,7 +7,7 @@ values by their contexts, in turn.  Values that trusted contexts announce are
 added, though no fixed pattern fits them.
 
 Words with many digits are values in any context.  Other words and groups of
-digits are too many for that: they are values where their context also
+digits are too many for that: they are values where their context mostly
 announces seeds, and identifiers only if they seldom stand anywhere else.
 """
 
@@ -37,7 +37,7 @@ TRUSTED = 0.8
 LEAST_SEEDS = 3
 #: Words with as many digits are compared in all contexts.
 MIN_DIGITS = 5
-#: Share of a value's uses that must follow seed contexts, unless it has many digits.
+#: Share of a context's uses that seeds must follow, and of a word's uses that must follow such contexts.
 MOSTLY = 0.5
 _DIGITS = re.compile(r"[0-9]+")
 _GAP = re.compile(r"[\x20\x09-\x0D]")
@@ -192,25 +192,40 @@ def followers(docs: DataFrame, contexts: DataFrame) -> DataFrame:
     )
 
 
-def common_values(docs: DataFrame, found: DataFrame) -> DataFrame:
-    """The single words among ``found(value)`` that mostly stand elsewhere in ``docs``: ``value``."""
-    values = found.where(~F.col("value").rlike(r"[\x20\x09-\x0D]")).groupBy("value").agg(F.count("*").alias("announced"))
-    values = written(values)
-    hashes = written(_hashed(values.select("value"), 1))
+def count_uses(docs: DataFrame, strings: DataFrame, words: int) -> DataFrame:
+    """How often each of ``strings`` (one column), of ``words`` words each, stands in ``docs``, with ``uses``.
+
+    Strings that never stand there as whole words are left out.
+    """
+    hashes = written(_hashed(strings, words))
     known = docs.sparkSession.sparkContext.broadcast(HashFilter(hashes, "hash"))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, data, offsets in blocks(batch["text"], 1 << 22):
-                words = windows(word_hashes(data, *word_spans(data, offsets)[:2]), 1)
-                words, uses = np.unique(words[known.value.may_hold(words)].view(np.int64), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(words), pa.array(uses.astype(np.int64))], ["hash", "uses"])
+                runs = windows(word_hashes(data, *word_spans(data, offsets)[:2]), words)
+                runs, uses = np.unique(runs[known.value.may_hold(runs)].view(np.int64), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(uses.astype(np.int64))], ["hash", "uses"])
 
     uses = docs.select("text").mapInArrow(counted, "hash long, uses long").groupBy("hash").agg(F.sum("uses").alias("uses"))
-    return (
-        values.join(hashes, "value").join(uses, "hash")
-        .where(F.col("announced") < MOSTLY * F.col("uses")).select("value")
-    )
+    return hashes.join(uses, "hash").drop("hash")
+
+
+def seed_contexts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The contexts in ``found`` with ``LEAST_SEEDS`` distinct seeds that seeds follow most of the time: ``context``."""
+    seeds = found.where("kind is not null and context <> ''").groupBy("context")
+    seeds = seeds.agg(F.count_distinct("value").alias("values"), F.count("*").alias("announced"))
+    seeds = written(seeds.where(F.col("values") >= LEAST_SEEDS))
+    uses = count_uses(docs, seeds.select("context"), 2)
+    return seeds.join(uses, "context").where(F.col("announced") >= MOSTLY * F.col("uses")).select("context")
+
+
+def common_values(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The single words among ``found(value)`` that mostly stand elsewhere in ``docs``: ``value``."""
+    values = found.where(~F.col("value").rlike(r"[\x20\x09-\x0D]")).groupBy("value").agg(F.count("*").alias("announced"))
+    values = written(values)
+    uses = count_uses(docs, values.select("value"), 1)
+    return values.join(uses, "value").where(F.col("announced") < MOSTLY * F.col("uses")).select("value")
 
 
 def trusted_contexts(found: DataFrame, rounds: int = ROUNDS, trusted: float = TRUSTED) -> DataFrame:
@@ -252,8 +267,8 @@ def personal_data(docs: DataFrame) -> DataFrame:
     ``start`` and ``end`` are characters, end exclusive.  ``learned`` marks
     values that no fixed pattern matches but a trusted context announces.
     Those with ``MIN_DIGITS`` digits in a word count wherever else they stand,
-    the others only after a context that also announces ``LEAST_SEEDS`` values
-    which a pattern matches, and not if they are common words.  Null and empty texts have none, and neither have
+    the others only after a context that is mostly followed by pattern matches,
+    and not if they are common words.  Null and empty texts have none, and neither have
     documents without a match.  Repeated rows list their spans again.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
@@ -261,8 +276,7 @@ def personal_data(docs: DataFrame) -> DataFrame:
         docs.select("doc_id", "text")
         .mapInArrow(_mentioned, f"doc_id {kind}, start long, end long, kind string, value string, context string")
     )
-    seeded = found.where("kind is not null and context <> ''").groupBy("context").agg(F.count_distinct("value").alias("seeds"))
-    seeded = written(seeded.where(F.col("seeds") >= LEAST_SEEDS).select("context"))
+    seeded = written(seed_contexts(docs, found))
     others = written(followers(docs, seeded))
     found = found.unionByName(others)
     contexts = written(trusted_contexts(found))
