@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import threading
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +36,9 @@ RAW_SCHEMAS = {
     "rating_lines": rating_lines_src.RATING_LINE_SCHEMA,
 }
 
+#: How the folders begin that attempts at a stage write.
+ATTEMPT = "attempt-"
+
 _PROJECTS: dict[tuple, "Project"] = {}
 _LOCK = threading.Lock()
 
@@ -45,6 +49,16 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def complete_attempt(spark: SparkSession, path: str) -> str | None:
+    """The first folder under ``path`` that an attempt has written to its end, or None."""
+    folder, files = hadoop_path(spark, path)
+    if not files.exists(folder):
+        return None
+    names = sorted(status.getPath().getName() for status in files.listStatus(folder))
+    attempts = (f"{path}/{name}" for name in names if name.startswith(ATTEMPT))
+    return next((a for a in attempts if path_exists(spark, f"{a}/_SUCCESS")), None)
+
+
 def input_files(spark: SparkSession, folder: str) -> list[str]:
     """Name, size and modification time of all files below ``folder``."""
     p, fs = hadoop_path(spark, folder)
@@ -100,23 +114,29 @@ class Project:
         build: Callable[[], DataFrame],
         partition_by: list[str] | None = None,
     ) -> DataFrame:
-        """The stage ``name``: written from ``build()`` unless already complete."""
+        """The stage ``name``: written from ``build()`` unless already complete.
+
+        Each attempt writes to a folder of its own, so applications that build
+        the same stage at once don't touch each other's files.
+        """
         with self._lock:
             if name in self._memo:
                 return self._memo[name]
             if name in self._building:
                 raise ValueError(f"the stage {name} is being built and can't be part of itself")
             path = self.path(name)
-            if not path_exists(self.spark, f"{path}/_SUCCESS"):
+            complete = complete_attempt(self.spark, path)
+            if complete is None:
                 self._building.add(name)
                 try:
-                    writer = build().write.mode("overwrite")
+                    complete = f"{path}/{ATTEMPT}{uuid.uuid4().hex}"
+                    writer = build().write
                     if partition_by:
                         writer = writer.partitionBy(*partition_by)
-                    writer.parquet(path)
+                    writer.parquet(complete)
                 finally:
                     self._building.discard(name)
-            df = self.spark.read.parquet(path)
+            df = self.spark.read.parquet(complete)
             self._memo[name] = df
             return df
 
@@ -137,10 +157,11 @@ class Project:
         Calls for different names may run at the same time.
         """
         path = self.path(name)
-        if not path_exists(self.spark, f"{path}/_SUCCESS"):
-            row = [(float(compute()),)]
-            self.spark.createDataFrame(row, "value double").coalesce(1).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path).first()["value"]
+        complete = complete_attempt(self.spark, path)
+        if complete is None:
+            complete = f"{path}/{ATTEMPT}{uuid.uuid4().hex}"
+            self.spark.createDataFrame([(float(compute()),)], "value double").coalesce(1).write.parquet(complete)
+        return self.spark.read.parquet(complete).first()["value"]
 
     def continued(
         self, name: str, build: Callable[[Callable[[str], DataFrame] | None], dict[str, DataFrame]]

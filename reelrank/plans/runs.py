@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.operators import bias as bias_ops
 from reelrank.operators import current as current_ops
 from reelrank.plans import explore, ingest, models, splits
-from reelrank.plans.project import project_for
+from reelrank.plans.project import complete_attempt, project_for
 
 
 def score_rating_drop(spark: SparkSession, folder: str, fitted_on: str = "dev") -> DataFrame:
@@ -154,8 +154,8 @@ def full_evaluation_run(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for name, job in steps:
         start = time.perf_counter()
-        path = p.path(f"evaluation/{name}")
         result = p.stored(f"evaluation/{name}", lambda job=job: job(spark, folder))
+        path = complete_attempt(spark, p.path(f"evaluation/{name}"))
         n = result.count()
         rows.append((name, path, int(n), round(time.perf_counter() - start, 3)))
     return spark.createDataFrame(rows, "step string, output string, n_rows bigint, seconds double")

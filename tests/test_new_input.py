@@ -9,7 +9,7 @@ import zipfile
 import pytest
 
 from reelrank.plans import ingest, models
-from reelrank.plans.project import project_for
+from reelrank.plans.project import Project, project_for
 from reelrank.sources.archives import unpack_archives
 from reelrank.streaming import jobs as streams
 
@@ -33,6 +33,19 @@ def test_a_stage_cannot_contain_itself(spark, tmp_path):
     assert p.stored("x", lambda: spark.range(3)).count() == 3
 
 
+def test_a_stage_built_twice_at_once_stays_whole(spark, tmp_path):
+    first, second, late = (Project(spark, f"{tmp_path}/input", work_dir=f"{tmp_path}/work") for _ in range(3))
+
+    def slower():
+        """While this application builds the stage, another one finishes it."""
+        second.stored("x", lambda: spark.range(3))
+        return spark.range(3)
+
+    rows = first.stored("x", slower)
+    assert rows.count() == 3 and second.stored("x", slower).count() == 3
+    assert late.stored("x", lambda: spark.range(9)).count() == 3
+
+
 def test_damaged_member_only_loses_its_archive(spark):
     # Invented rating lines; some bytes of every second archive are overwritten.
     rows = []
