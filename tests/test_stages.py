@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelrank.operators import bias
+from reelrank.operators.top_scores import first_unrated
 from reelrank.plans.project import Project
 
 
@@ -55,3 +56,10 @@ def test_another_session_reads_the_same_stages(spark, folder, tmp_path):
     again = Project(spark, folder, str(tmp_path)).split()
     assert again.orderBy("user_id", "movie_id").collect() == rows
     assert len(again.inputFiles()) == len(set(again.inputFiles())) > 0
+
+
+def test_unrated_movies_are_found_where_ratings_lie(spark, folder, tmp_path):
+    p = Project(spark, folder, str(tmp_path))
+    ranked = spark.range(1, 42).select(F.col("id").alias("order_rank"), (F.col("id") * 7 % 41).alias("movie_id"))
+    users = p.current().select("user_id").distinct()
+    assert "movie_id" not in "".join(x for x in plan(first_unrated(ranked, users, p.current(), 10)).splitlines() if "hashpartitioning" in x)
