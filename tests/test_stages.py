@@ -8,7 +8,7 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import bias
+from reelrank.operators import bias, tuning
 from reelrank.operators.top_scores import first_unrated
 from reelrank.plans.project import Project
 
@@ -40,6 +40,16 @@ def test_fits_do_not_shuffle_ratings_by_user(spark, folder, tmp_path):
     assert "SortMergeJoin" not in plan(effects["user"])
 
 
+def test_sweeps_do_not_shuffle_ratings_by_user(spark, folder, tmp_path):
+    p = Project(spark, folder, str(tmp_path))
+    for curve in (
+        tuning.curve_item_user(p.train(), p.test(), 3.0, [0.0, 1.0]),
+        tuning.curve_genre_mixed(p.train(), p.test(), 3.0, 1.0, [0.0, 1.0]),
+        tuning.curve_genre_sequential(p.train(), p.test(), 3.0, [0.0, 1.0]),
+    ):
+        assert "hashpartitioning(user_id" not in plan(curve)
+
+
 def test_titles_are_joined_only_when_used(spark, folder, tmp_path):
     p = Project(spark, folder, str(tmp_path))
     assert "Join" not in plan(p.dev().groupBy("rating").count())
