@@ -8,8 +8,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
-from reelrank.operators import bias, tuning
+from reelrank.operators import bias, current, tuning
 from reelrank.operators.top_scores import first_unrated
+from reelrank.plans import ingest
 from reelrank.plans.project import Project
 
 
@@ -73,3 +74,19 @@ def test_unrated_movies_are_found_where_ratings_lie(spark, folder, tmp_path):
     ranked = spark.range(1, 42).select(F.col("id").alias("order_rank"), (F.col("id") * 7 % 41).alias("movie_id"))
     users = p.current().select("user_id").distinct()
     assert "movie_id" not in "".join(x for x in plan(first_unrated(ranked, users, p.current(), 10)).splitlines() if "hashpartitioning" in x)
+
+
+def test_deliveries_are_merged_where_ratings_lie(spark, folder, tmp_path, monkeypatch):
+    p, merges, latest = Project(spark, folder, str(tmp_path)), [], current.latest_per_pair
+    lines = [(1, "5::3::1::1500000000"), (2, "500::3::2::1500000000")]  # made up
+    spark.createDataFrame(lines, "line_no bigint, line string").write.parquet(f"{folder}/rating_lines.parquet")
+    p.current()
+    monkeypatch.setattr(current, "latest_per_pair", lambda *args: merges.append(latest(*args)) or merges[-1])
+    after = ingest.after_deliveries(p).current()
+    merged = ingest.merged_with_delivery(p).select(after.columns)
+    assert sorted(after.collect()) == sorted(merged.collect()) and after.where("epoch_seconds = 1500000000").count() == 2
+    # The only rows that are dealt by user are those of the delivery.
+    assert len(merges) == 2 and all(plan(m).count("Exchange") == 1 for m in merges)
+    data = after.withColumn("genres", F.lit("Drama"))
+    for effects in bias.fit_mixed(data, 3.0, 1, 1.0, 1.0).effects.values():
+        assert "hashpartitioning(user_id" not in plan(effects)
